@@ -166,3 +166,61 @@ def approx_hot_cities(weather_responses: DataFrame, min_share: float = 0.01) ->
     return counts.where(F.col("requests") >= F.lit(min_share) * total).select(
         "city", "requests", (F.col("requests") / total).alias("share")
     )
+
+
+# DuckDB reference SQL. key(s) = trim(lower(s), ' ') removes only U+0020.
+def _signal_union(columns: str) -> str:
+    return "\nUNION ALL\n".join(f"SELECT '{t}' AS t, {columns} FROM {t}" for t in SIGNAL_TABLES)
+
+
+KEY_VARIANT_REPORT_SQL = f"""
+WITH s AS ({_signal_union("city")}),
+     k AS (SELECT trim(lower(city), ' ') AS key, city, t FROM s
+           WHERE city IS NOT NULL AND trim(lower(city), ' ') <> '')
+SELECT key AS city, count(DISTINCT city) AS spellings, count(*) AS rows,
+       CAST(count(DISTINCT t) AS INTEGER) AS tables_with_key
+FROM k GROUP BY key
+"""
+
+
+def _duplicates_sql(table: str, numeric: tuple[str, ...]) -> str:
+    values = ", ".join(numeric)
+    return f"""
+SELECT '{table}' AS table_name, w.key AS city, w.rows, w.distinct_rows, v.distinct_values
+FROM (SELECT key, sum(n) AS rows, count(*) AS distinct_rows
+      FROM (SELECT trim(lower(city), ' ') AS key, count(*) AS n FROM {table}
+            GROUP BY city, {values}, loaded_at) GROUP BY key) w
+JOIN (SELECT key, count(*) AS distinct_values
+      FROM (SELECT DISTINCT trim(lower(city), ' ') AS key, {values} FROM {table}) GROUP BY key) v
+  ON w.key IS NOT DISTINCT FROM v.key
+WHERE w.rows > 1"""
+
+
+DUPLICATE_KEY_REPORT_SQL = "\nUNION ALL\n".join(_duplicates_sql(t, cols) for t, cols in SIGNAL_TABLES.items())
+
+
+def _validation_sql(table: str, numeric: tuple[str, ...]) -> str:
+    any_null = " OR ".join(f"{c} IS NULL" for c in numeric)
+    any_negative = " OR ".join(f"{c} < 0" for c in numeric)
+    return f"""
+SELECT * FROM (
+  SELECT '{table}' AS table_name, city, loaded_at,
+         CASE WHEN city IS NULL OR trim(lower(city), ' ') = '' THEN 'no_key'
+              WHEN {any_null} THEN 'null_value'
+              WHEN {any_negative} THEN 'negative_value' END AS reason
+  FROM {table}) WHERE reason IS NOT NULL"""
+
+
+SIGNAL_VALIDATION_SQL = "\nUNION ALL\n".join(_validation_sql(t, cols) for t, cols in SIGNAL_TABLES.items())
+
+APPROX_HOT_CITIES_SQL = """
+WITH k AS (SELECT trim(lower(city), ' ') AS city FROM weather_responses),
+     n AS (SELECT count(*) AS n FROM k)
+SELECT city, count(*) AS requests, count(*) / any_value(n.n) AS share
+FROM k, n GROUP BY city HAVING count(*) >= 0.01 * any_value(n.n)
+"""
+
+SIGNAL_CSV_ROUNDTRIP_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows_written, count(*) AS rows_read, 0::BIGINT AS rows_differing FROM {t}"
+    for t in SIGNAL_TABLES
+)

@@ -78,3 +78,24 @@ def merge_weather(spark: SparkSession, table: str, weather_responses: DataFrame)
 def merge_population(spark: SparkSession, table: str, latest_rows: DataFrame) -> DataFrame:
     """Merge per-key population rows (city, population, page_id, fetched_at)."""
     return merge_into_table(spark, table, latest_rows, current_population)
+
+
+# DuckDB reference SQL: the current row per key after merging every load.
+TOURISM_UPSERT_SQL = """
+SELECT city, tourists_count_cr, loaded_at FROM (
+  SELECT trim(lower(city), ' ') AS city, tourists_count_cr, loaded_at,
+         row_number() OVER (PARTITION BY trim(lower(city), ' ')
+                            ORDER BY loaded_at DESC, tourists_count_cr DESC NULLS LAST) AS rn
+  FROM tourism_cities WHERE city IS NOT NULL AND trim(lower(city), ' ') <> '')
+WHERE rn = 1
+"""
+
+THIRD_PARTIES_UPSERT_SQL = """
+SELECT city, revenue_delivery_apps, revenue_ride_sharing, loaded_at FROM (
+  SELECT trim(lower(city), ' ') AS city, revenue_delivery_apps, revenue_ride_sharing, loaded_at,
+         row_number() OVER (PARTITION BY trim(lower(city), ' ')
+                            ORDER BY loaded_at DESC, revenue_delivery_apps DESC NULLS LAST,
+                                     revenue_ride_sharing DESC NULLS LAST) AS rn
+  FROM third_parties WHERE city IS NOT NULL AND trim(lower(city), ' ') <> '')
+WHERE rn = 1
+"""

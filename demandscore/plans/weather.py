@@ -221,3 +221,7 @@ SELECT CAST(requested_at AT TIME ZONE 'UTC' AS DATE) AS day,
        CAST(max(floor(delay_us / 1000000)) AS BIGINT) AS max_delay_s
 FROM x GROUP BY 1
 """
+
+WEATHER_CURRENT_MERGE_SQL = WEATHER_LATEST_PER_CITY_SQL.replace(
+    "FROM weather_responses", "FROM (SELECT * FROM weather_responses WHERE received_at IS NOT NULL)"
+)

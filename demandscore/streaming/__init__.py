@@ -1 +1,23 @@
 """Continuous versions of the weather jobs (Structured Streaming)."""
+
+from demandscore.streaming.weather_stream import (
+    VersionedFolder,
+    latest_stream,
+    marks_stream,
+    start_latest_stream,
+    start_marks_stream,
+    start_window_counts_stream,
+    usable_marks,
+    window_counts_stream,
+)
+
+__all__ = [
+    "VersionedFolder",
+    "latest_stream",
+    "marks_stream",
+    "start_latest_stream",
+    "start_marks_stream",
+    "start_window_counts_stream",
+    "usable_marks",
+    "window_counts_stream",
+]
