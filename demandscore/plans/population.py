@@ -14,12 +14,13 @@ from demandscore.config import DEFAULT_CONFIG, DemandConfig
 from demandscore.functions.keys import city_key
 from demandscore.functions.text import clean_label, is_grouped_int, parse_grouped_int
 from demandscore.operators.keyed import best_per_key
+from demandscore.operators.partitioning import spread
 from demandscore.sources.html_tables import parse_first_tables
 
 
 def parsed_pages(city_pages: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every fetch with ``has_table`` and the table's data rows (header skipped)."""
-    pages = city_pages.select("page_id", "url", "fetched_at", "http_status", "html")
+    pages = spread(city_pages.select("page_id", "url", "fetched_at", "http_status", "html"))
     return parse_first_tables(pages, "html", cfg.table_class, skip_rows=1)
 
 

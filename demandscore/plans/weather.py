@@ -19,13 +19,20 @@ from demandscore.functions.keys import city_key
 from demandscore.functions.text import fill_template
 from demandscore.functions.timefns import micros_between, utc_day
 from demandscore.operators.keyed import best_per_key, dedupe_by_id, restrict_to_keys
+from demandscore.operators.partitioning import spread
 
 MARK_COLUMNS = ["temperature", "temp_marks", "rainfall_mm", "rain_marks"]
 
 
 def classified_responses(weather_responses: DataFrame) -> DataFrame:
-    """Every response with its reject reason (NULL when usable) and readings."""
-    parsed = weather_responses.select(
+    """Every response with its reject reason (NULL when usable) and readings.
+
+    Each body is parsed once, in one projection; callers filter on ``reason``
+    only after an aggregate (the copy removal), which keeps the optimizer from
+    pushing the filter below the parse and parsing the body once per test.
+    """
+    rows = spread(weather_responses.select("response_id", "city", "requested_at", "received_at", "http_status", "body"))
+    parsed = rows.select(
         "response_id", "city", "requested_at", "received_at", "http_status", "body", wj.parse_body("body").alias("doc")
     )
     return parsed.select(
@@ -40,17 +47,21 @@ def classified_responses(weather_responses: DataFrame) -> DataFrame:
     )
 
 
+def distinct_responses(weather_responses: DataFrame) -> DataFrame:
+    """Classified responses, one row per response_id (rows with equal ids are copies)."""
+    return dedupe_by_id(classified_responses(weather_responses).drop("body"), "response_id")
+
+
 def weather_observations(weather_responses: DataFrame) -> DataFrame:
     """(response_id, city, requested_at, temperature, rainfall_mm) per distinct usable response."""
-    usable = classified_responses(weather_responses).where(F.col("reason").isNull())
-    rows = usable.select("response_id", "city", "requested_at", "temperature", "rainfall_mm")
-    return dedupe_by_id(rows, "response_id")
+    usable = distinct_responses(weather_responses).where(F.col("reason").isNull())
+    return usable.select("response_id", "city", "requested_at", "temperature", "rainfall_mm")
 
 
 def weather_rejects(weather_responses: DataFrame) -> DataFrame:
     """(response_id, city, http_status, reason) per distinct unusable response."""
-    rejected = classified_responses(weather_responses).where(F.col("reason").isNotNull())
-    return dedupe_by_id(rejected.select("response_id", "city", "http_status", "reason"), "response_id")
+    rejected = distinct_responses(weather_responses).where(F.col("reason").isNotNull())
+    return rejected.select("response_id", "city", "http_status", "reason")
 
 
 def add_marks(observations: DataFrame) -> DataFrame:
@@ -107,10 +118,9 @@ def weather_band_counts(weather_responses: DataFrame) -> DataFrame:
 
 def response_status_counts(weather_responses: DataFrame) -> DataFrame:
     """Distinct responses by HTTP status and usability."""
-    classified = classified_responses(weather_responses).select(
+    distinct = distinct_responses(weather_responses).select(
         "response_id", "http_status", F.col("reason").isNull().alias("usable")
     )
-    distinct = dedupe_by_id(classified, "response_id")
     return distinct.groupBy("http_status", "usable").agg(F.count(F.lit(1)).alias("responses"))
 
 

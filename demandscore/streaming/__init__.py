@@ -7,7 +7,7 @@ from demandscore.streaming.weather_stream import (
     start_latest_stream,
     start_marks_stream,
     start_window_counts_stream,
-    usable_marks,
+    classified_marks,
     window_counts_stream,
 )
 
@@ -18,6 +18,6 @@ __all__ = [
     "start_latest_stream",
     "start_marks_stream",
     "start_window_counts_stream",
-    "usable_marks",
+    "classified_marks",
     "window_counts_stream",
 ]

@@ -45,10 +45,14 @@ def _interval(delta: dt.timedelta) -> str:
     return f"{int(delta.total_seconds())} seconds"
 
 
-def usable_marks(responses: DataFrame) -> DataFrame:
-    """Usable responses with readings and marks (works on a batch or a stream)."""
-    classified = weather_plans.classified_responses(responses).where(F.col("reason").isNull())
-    return weather_plans.add_marks(classified).drop("reason")
+def classified_marks(responses: DataFrame) -> DataFrame:
+    """Every response with its reject reason (NULL when usable), readings and marks.
+
+    Works on a batch or a stream. Each body is parsed once; filter on
+    ``reason`` only after a stateful step, so the filter is not pushed below
+    the parse.
+    """
+    return weather_plans.add_marks(weather_plans.classified_responses(responses).drop("body"))
 
 
 # --- marks ------------------------------------------------------------------------------
@@ -61,8 +65,9 @@ def marks_stream(responses: DataFrame, horizon: dt.timedelta = DEFAULT_ARRIVAL_H
     (response_id, requested_at) under a watermark of ``horizon`` keeps state
     for copies only as long as a copy can still arrive.
     """
-    marks = usable_marks(responses).withWatermark("requested_at", _interval(horizon))
-    return marks.dropDuplicates(["response_id", "requested_at"]).select(*MARK_OUTPUT)
+    marks = classified_marks(responses).withWatermark("requested_at", _interval(horizon))
+    distinct = marks.dropDuplicates(["response_id", "requested_at"])
+    return distinct.where(F.col("reason").isNull()).select(*MARK_OUTPUT)
 
 
 def start_marks_stream(
@@ -144,10 +149,13 @@ def latest_stream(responses: DataFrame) -> DataFrame:
     A streaming aggregate of max(struct): its state holds one row per key, and
     in update mode each batch emits the keys whose best row changed.
     """
-    keyed = usable_marks(responses).withColumn("key", city_key("city"))
-    order = [F.col("requested_at"), F.col("response_id")]
-    best = best_per_key(keyed, ["key"], order, ["response_id", "requested_at", *weather_plans.MARK_COLUMNS])
-    return best.withColumnRenamed("key", "city").select(*LATEST_OUTPUT)
+    keyed = classified_marks(responses).withColumn("key", city_key("city"))
+    payload = ["response_id", "requested_at", *weather_plans.MARK_COLUMNS]
+    usable = F.col("reason").isNull()
+    order = [F.col("requested_at").alias("_o0"), F.col("response_id").alias("_o1")]
+    candidate = F.when(usable, F.struct(*order, *[F.col(p) for p in payload]))
+    best = keyed.groupBy("key").agg(F.max(candidate).alias("_best")).where(F.col("_best").isNotNull())
+    return best.select(F.col("key").alias("city"), *[F.col("_best").getField(p).alias(p) for p in payload])
 
 
 def _merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -185,8 +193,8 @@ def window_counts_stream(
     arrival can take), so no row is discarded before it is counted, and a
     window's state is released once no more rows can reach it.
     """
-    marks = usable_marks(responses).withWatermark("requested_at", _interval(horizon + lateness))
-    distinct = marks.dropDuplicates(["response_id", "requested_at"])
+    marks = classified_marks(responses).withWatermark("requested_at", _interval(horizon + lateness))
+    distinct = marks.dropDuplicates(["response_id", "requested_at"]).where(F.col("reason").isNull())
     windowed = distinct.withColumn("w", F.window("requested_at", "1 hour"))
     deadline_us = F.unix_micros(F.col("w.end")) + F.lit(int(lateness.total_seconds() * 1_000_000))
     on_time = F.coalesce(F.unix_micros(F.col("received_at")) <= deadline_us, F.lit(False))
