@@ -224,7 +224,7 @@ def weather_score(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAUL
 def score_matrix(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
     """Six scores per shortlisted city; writes every score file and the matrix file."""
     run = DemandRun(spark, data_dir, cfg)
-    run.time_score
+    run.run_layers()
     return run.matrix
 
 

@@ -18,6 +18,7 @@ The weather layer reads stored responses, so a rerun repeats no request.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -168,9 +169,40 @@ class DemandRun:
         path = self.export(rows, "gold_contribution.csv", ["city"])
         return read_single_csv(self.spark, path, rows.schema)
 
+    def run_layers(self, workers: int = 4) -> None:
+        """Compute every layer once.
+
+        Layers that do not depend on each other are submitted from a small
+        thread pool, so their (mostly small) Spark jobs share the cluster
+        instead of waiting for each other. Shared inputs of those branches are
+        computed first, so no layer is computed twice.
+        """
+        for layer in ("population", "tourism", "shortlist"):
+            getattr(self, layer)
+        branches = [
+            ("profile", "city_score"),
+            ("weather", "weather_score"),
+            ("transport", "transport_score"),
+            ("hours", "time_score"),
+            ("revenue_score",),
+            ("poi_score",),
+            ("safety_score",),
+        ]
+        self._in_parallel(branches, workers)
+        self._in_parallel([("matrix",)], workers)
+        self._in_parallel([("demand",), ("scorecard", "contribution")], workers)
+
+    def _in_parallel(self, branches, workers: int) -> None:
+        def run(chain):
+            for layer in chain:
+                getattr(self, layer)
+
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            for future in [pool.submit(run, chain) for chain in branches]:
+                future.result()
+
     def scorecard_with_contribution(self) -> DataFrame:
         """Run every layer; one row per scored city with every score and its contribution."""
-        for layer in ("profile", "weather", "transport", "hours", "matrix", "demand", "scorecard", "contribution"):
-            getattr(self, layer)
+        self.run_layers()
         return self.scorecard.join(self.contribution, "city", "left")
 

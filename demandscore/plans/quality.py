@@ -140,16 +140,19 @@ def share_totals_check(scores: Mapping[str, DataFrame]) -> DataFrame:
     return _stack(parts)
 
 
-def approx_distinct_cities(tables: Mapping[str, DataFrame], rsd: float = 0.01) -> DataFrame:
-    """Per table: exact rows and a HyperLogLog++ estimate of distinct city keys."""
-    return _stack(
-        [
-            df.agg(
-                F.count(F.lit(1)).alias("rows"),
-                F.approx_count_distinct(city_key("city"), rsd).alias("distinct_cities"),
-            ).select(F.lit(name).alias("table_name"), "rows", "distinct_cities")
-            for name, df in tables.items()
-        ]
+def approx_distinct_cities(tables: Mapping[str, DataFrame], rsd: float = 0.015) -> DataFrame:
+    """Per table: exact rows and a HyperLogLog++ estimate of distinct city keys.
+
+    All tables' keys are stacked and aggregated per table in one job; each
+    task sends one small sketch per table (2**13 registers at rsd 0.015, a
+    typical error of 1.5 %), whatever the number of rows or keys.
+    """
+    stacked = _stack(
+        [df.select(F.lit(name).alias("table_name"), city_key("city").alias("key")) for name, df in tables.items()]
+    )
+    return stacked.groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.approx_count_distinct("key", rsd).alias("distinct_cities"),
     )
 
 
