@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +46,33 @@ def _interval(delta: dt.timedelta) -> str:
     return f"{int(delta.total_seconds())} seconds"
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession, partitions: int | None):
+    """Start a query with ``partitions`` state partitions.
+
+    A streaming query fixes the number of partitions of its state at its first
+    start, from spark.sql.shuffle.partitions (restarts keep the stored value).
+    Size it to the state, not to the batch: few for a bounded set of keys,
+    many for de-duplication state at high volume.
+    """
+    if partitions is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def _start(writer, spark: SparkSession, available_now: bool, partitions: int | None) -> StreamingQuery:
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    with _state_partitions(spark, partitions):
+        return writer.start()
+
+
 def classified_marks(responses: DataFrame) -> DataFrame:
     """Every response with its reject reason (NULL when usable), readings and marks.
 
@@ -58,15 +86,19 @@ def classified_marks(responses: DataFrame) -> DataFrame:
 # --- marks ------------------------------------------------------------------------------
 
 
-def marks_stream(responses: DataFrame, horizon: dt.timedelta = DEFAULT_ARRIVAL_HORIZON) -> DataFrame:
-    """Marks of distinct usable responses.
+def marks_stream(responses: DataFrame, copy_window: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+    """Marks of distinct usable responses, in arrival order.
 
-    Copies of a response share its request time, so de-duplicating on
-    (response_id, requested_at) under a watermark of ``horizon`` keeps state
-    for copies only as long as a copy can still arrive.
+    Copies of a response are equal rows, so they share its arrival time; the
+    stream is de-duplicated on (response_id, received_at) under a watermark on
+    arrival time. Rows arrive in arrival order, so none is ever behind the
+    watermark, and state is kept only for ``copy_window`` of arrivals. Rows
+    without a body (timed-out calls, which never arrive) cannot be usable and
+    are left out first.
     """
-    marks = classified_marks(responses).withWatermark("requested_at", _interval(horizon))
-    distinct = marks.dropDuplicates(["response_id", "requested_at"])
+    arrived = responses.where(F.col("body").isNotNull())
+    marks = classified_marks(arrived).withWatermark("received_at", _interval(copy_window))
+    distinct = marks.dropDuplicates(["response_id", "received_at"])
     return distinct.where(F.col("reason").isNull()).select(*MARK_OUTPUT)
 
 
@@ -75,17 +107,17 @@ def start_marks_stream(
     output_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
-    horizon: dt.timedelta = DEFAULT_ARRIVAL_HORIZON,
+    copy_window: dt.timedelta = dt.timedelta(hours=1),
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     writer = (
-        marks_stream(responses, horizon)
+        marks_stream(responses, copy_window)
         .writeStream.format("parquet")
         .option("path", output_dir)
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _start(writer, responses.sparkSession, available_now, state_partitions)
 
 
 # --- committed versions of a table folder ------------------------------------------------
@@ -165,7 +197,11 @@ def _merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 
 def start_latest_stream(
-    responses: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True
+    responses: DataFrame,
+    table_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     folder = VersionedFolder(responses.sparkSession, table_dir)
 
@@ -173,8 +209,7 @@ def start_latest_stream(
         folder.commit(batch_id, lambda current: _merge_latest(current, batch))
 
     writer = latest_stream(responses).writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.foreachBatch(merge).start()
+    return _start(writer.foreachBatch(merge), responses.sparkSession, available_now, state_partitions)
 
 
 # --- windowed counts --------------------------------------------------------------------
@@ -220,6 +255,7 @@ def start_window_counts_stream(
     checkpoint_dir: str,
     lateness: dt.timedelta = dt.timedelta(hours=1),
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     folder = VersionedFolder(responses.sparkSession, table_dir)
 
@@ -228,5 +264,4 @@ def start_window_counts_stream(
 
     stream = window_counts_stream(responses, lateness)
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.foreachBatch(merge).start()
+    return _start(writer.foreachBatch(merge), responses.sparkSession, available_now, state_partitions)
