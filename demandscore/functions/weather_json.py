@@ -51,12 +51,31 @@ def rainfall_mm(doc: Column) -> Column:
     return F.when(numeric, F.try_variant_get(doc, path, "double")).otherwise(F.lit(0.0))
 
 
-def reject_reason(body: Column | str, doc: Column) -> Column:
-    """First reason a response cannot be used, or NULL when it can."""
+# Reasons a response cannot be used, in the order they are checked.
+REJECT_REASONS = ("no_body", "not_json", "no_main", "no_temp")
+
+
+def reject_code(body: Column | str, doc: Column) -> Column:
+    """0 when the response is usable, else the 1-based index of the first failing check."""
     body = _col(body)
     return (
-        F.when(body.isNull(), F.lit("no_body"))
-        .when(doc.isNull() | ~starts_as_object(body), F.lit("not_json"))
-        .when(~main_is_object(doc), F.lit("no_main"))
-        .when(~temp_is_numeric(doc), F.lit("no_temp"))
+        F.when(body.isNull(), F.lit(1))
+        .when(doc.isNull() | ~starts_as_object(body), F.lit(2))
+        .when(~main_is_object(doc), F.lit(3))
+        .when(~temp_is_numeric(doc), F.lit(4))
+        .otherwise(F.lit(0))
     )
+
+
+def reason_of(code: Column | str) -> Column:
+    """The reject reason of a code from ``reject_code``; NULL for usable (0)."""
+    code = _col(code)
+    expr = F.when(code == 0, F.lit(None).cast("string"))
+    for i, name in enumerate(REJECT_REASONS, start=1):
+        expr = expr.when(code == i, F.lit(name))
+    return expr
+
+
+def reject_reason(body: Column | str, doc: Column) -> Column:
+    """First reason a response cannot be used, or NULL when it can."""
+    return reason_of(reject_code(body, doc))

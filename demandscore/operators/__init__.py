@@ -2,7 +2,7 @@
 
 from demandscore.operators.keyed import (
     best_per_key,
-    dedupe_by_id,
+    drop_copies,
     max_per_key,
     restrict_to_keys,
     split_rejects,
@@ -20,7 +20,7 @@ from demandscore.operators.shares import (
 
 __all__ = [
     "best_per_key",
-    "dedupe_by_id",
+    "drop_copies",
     "exact_sum",
     "linear_combination",
     "max_per_key",

@@ -38,9 +38,15 @@ def max_per_key(df: DataFrame, key: str, value: str, out: str | None = None) ->
     return df.groupBy(key).agg(F.max(value).alias(out or value))
 
 
-def dedupe_by_id(df: DataFrame, id_col: str) -> DataFrame:
-    """Keep one row per id, for inputs whose rows with equal ids are copies."""
-    return df.dropDuplicates([id_col])
+def drop_copies(df: DataFrame) -> DataFrame:
+    """Remove exact copies, for inputs whose rows with equal ids are copies.
+
+    When rows with equal ids are whole-row copies, ``distinct()`` over the
+    (already projected, small) columns gives one row per id, and runs as a
+    hash aggregate combined map-side; ``dropDuplicates([id])`` would need
+    ``first()`` buffers for every other column and fall back to a sort.
+    """
+    return df.distinct()
 
 
 def split_rejects(df: DataFrame, predicate: Column) -> tuple[DataFrame, DataFrame]:

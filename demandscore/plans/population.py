@@ -2,18 +2,18 @@
 
 Pages are parsed in place (see ``sources.html_tables``); rows that repeat a
 page_id are copies, so copies are removed after parsing, on the small parsed
-rows rather than on the HTML.
+rows rather than on the HTML, with one hash aggregate.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandscore.config import DEFAULT_CONFIG, DemandConfig
 from demandscore.functions.keys import city_key
 from demandscore.functions.text import clean_label, is_grouped_int, parse_grouped_int
-from demandscore.operators.keyed import best_per_key
+from demandscore.operators.keyed import best_per_key, drop_copies
 from demandscore.operators.partitioning import spread
 from demandscore.sources.html_tables import parse_first_tables
 
@@ -24,15 +24,13 @@ def parsed_pages(city_pages: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG) -> D
     return parse_first_tables(pages, "html", cfg.table_class, skip_rows=1)
 
 
-def _page_rows(parsed: DataFrame) -> DataFrame:
-    """One row per (page_id, row_pos), copies of a page counted once."""
-    exploded = parsed.select("page_id", "fetched_at", F.inline("rows"))
-    return exploded.dropDuplicates(["page_id", "row_pos"])
-
-
 def html_table_rows(city_pages: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
-    """(page_id, row_pos, cells) for every row after the first of each page's first table."""
-    return _page_rows(parsed_pages(city_pages, cfg)).select("page_id", "row_pos", "cells")
+    """(page_id, row_pos, cells) for every row after the first of each page's first table.
+
+    Copies of a page give equal rows, removed with one hash aggregate.
+    """
+    exploded = parsed_pages(city_pages, cfg).select("page_id", F.inline("rows"))
+    return drop_copies(exploded)
 
 
 def row_is_valid(cells: Column, cfg: DemandConfig = DEFAULT_CONFIG) -> Column:
@@ -48,34 +46,38 @@ def row_population(cells: Column, cfg: DemandConfig = DEFAULT_CONFIG) -> Column:
     return parse_grouped_int(F.get(cells, cfg.population_cell))
 
 
-def _valid_rows(rows: DataFrame, cfg: DemandConfig) -> DataFrame:
-    valid = rows.where(row_is_valid(F.col("cells"), cfg))
-    return valid.select(
+def _valid_rows(parsed: DataFrame, cfg: DemandConfig) -> DataFrame:
+    """Valid rows of each fetch with their 1-based rank among the page's valid rows.
+
+    The rank comes from the position in the page's filtered row array, so no
+    window or extra shuffle is needed; copies of a page are removed after.
+    """
+    valid = parsed.select(
         "page_id",
         "fetched_at",
-        "row_pos",
-        row_city(F.col("cells"), cfg).alias("city"),
-        row_population(F.col("cells"), cfg).alias("population"),
+        F.posexplode(F.filter(F.col("rows"), lambda r: row_is_valid(r["cells"], cfg))).alias("pos", "row"),
     )
+    rows = valid.select(
+        "page_id",
+        "fetched_at",
+        F.col("row.row_pos").alias("row_pos"),
+        (F.col("pos") + 1).cast("bigint").alias("source_rank"),
+        row_city(F.col("row.cells"), cfg).alias("city"),
+        row_population(F.col("row.cells"), cfg).alias("population"),
+    )
+    return drop_copies(rows)
 
 
 def population_rows(city_pages: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every valid (city, population) row of every page, without a row cut."""
-    rows = _valid_rows(_page_rows(parsed_pages(city_pages, cfg)), cfg)
+    rows = _valid_rows(parsed_pages(city_pages, cfg), cfg)
     return rows.select("page_id", "row_pos", "city", "population")
 
 
 def population_ingest(city_pages: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The first ``population_rows_per_page`` valid rows of each page, ranked from 1.
-
-    The rank window is partitioned by page; a page holds one table of at most
-    a few hundred rows, so no partition grows with the data.
-    """
-    rows = population_rows(city_pages, cfg)
-    ranked = rows.withColumn(
-        "source_rank", F.row_number().over(Window.partitionBy("page_id").orderBy("row_pos")).cast("bigint")
-    )
-    kept = ranked.where(F.col("source_rank") <= cfg.population_rows_per_page)
+    """The first ``population_rows_per_page`` valid rows of each page, ranked from 1."""
+    rows = _valid_rows(parsed_pages(city_pages, cfg), cfg)
+    kept = rows.where(F.col("source_rank") <= cfg.population_rows_per_page)
     return kept.select("page_id", "source_rank", "city", "population")
 
 
@@ -98,7 +100,7 @@ def page_quality(city_pages: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG) -> D
         valid.cast("int").alias("valid_rows"),
         short.cast("int").alias("short_rows"),
     ).withColumn("bad_population", (F.col("table_rows") - F.col("valid_rows") - F.col("short_rows")).cast("int"))
-    return counted.dropDuplicates(["page_id"])
+    return drop_copies(counted)
 
 
 def population_latest(city_pages: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -107,7 +109,7 @@ def population_latest(city_pages: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG)
     Newest means latest fetched_at, then highest page_id, then the row nearest
     the top of the table.
     """
-    rows = _valid_rows(_page_rows(parsed_pages(city_pages, cfg)), cfg).withColumn("key", city_key("city"))
+    rows = _valid_rows(parsed_pages(city_pages, cfg), cfg).withColumn("key", city_key("city"))
     order = [F.col("fetched_at"), F.col("page_id"), -F.col("row_pos")]
     best = best_per_key(rows, ["key"], order, ["population", "page_id", "fetched_at"])
     return best.select(F.col("key").alias("city"), "population", "page_id", "fetched_at")

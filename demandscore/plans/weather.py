@@ -18,7 +18,7 @@ from demandscore.functions.bands import rain_marks, temperature_marks
 from demandscore.functions.keys import city_key
 from demandscore.functions.text import fill_template
 from demandscore.functions.timefns import micros_between, utc_day
-from demandscore.operators.keyed import best_per_key, dedupe_by_id, restrict_to_keys
+from demandscore.operators.keyed import best_per_key, drop_copies, restrict_to_keys
 from demandscore.operators.partitioning import spread
 
 MARK_COLUMNS = ["temperature", "temp_marks", "rainfall_mm", "rain_marks"]
@@ -27,9 +27,10 @@ MARK_COLUMNS = ["temperature", "temp_marks", "rainfall_mm", "rain_marks"]
 def classified_responses(weather_responses: DataFrame) -> DataFrame:
     """Every response with its reject reason (NULL when usable) and readings.
 
-    Each body is parsed once, in one projection; callers filter on ``reason``
-    only after an aggregate (the copy removal), which keeps the optimizer from
-    pushing the filter below the parse and parsing the body once per test.
+    Each body is parsed once, in one projection. Filter on ``reason`` only
+    after an aggregate that does not group by it (see ``distinct_responses``):
+    otherwise the optimizer pushes the filter below the parse and parses the
+    body once per check.
     """
     rows = spread(weather_responses.select("response_id", "city", "requested_at", "received_at", "http_status", "body"))
     parsed = rows.select(
@@ -41,15 +42,24 @@ def classified_responses(weather_responses: DataFrame) -> DataFrame:
         "requested_at",
         "received_at",
         "http_status",
-        wj.reject_reason(F.col("body"), F.col("doc")).alias("reason"),
+        wj.reject_code(F.col("body"), F.col("doc")).alias("reject_code"),
         wj.temperature(F.col("doc")).alias("temperature"),
         wj.rainfall_mm(F.col("doc")).alias("rainfall_mm"),
-    )
+    ).withColumn("reason", wj.reason_of("reject_code"))
 
 
 def distinct_responses(weather_responses: DataFrame) -> DataFrame:
-    """Classified responses, one row per response_id (rows with equal ids are copies)."""
-    return dedupe_by_id(classified_responses(weather_responses).drop("body"), "response_id")
+    """Classified responses, one row per response_id (rows with equal ids are copies).
+
+    Copies are equal rows, so grouping by every column but the reject code
+    and taking max(code) keeps one row each; the code is an aggregate output,
+    so a later filter on it cannot be pushed below the parse, and the buffer is
+    one integer, so the aggregate hashes and combines map-side.
+    """
+    rows = classified_responses(weather_responses).drop("body", "reason")
+    keys = [c for c in rows.columns if c != "reject_code"]
+    distinct = rows.groupBy(*keys).agg(F.max("reject_code").alias("reject_code"))
+    return distinct.withColumn("reason", wj.reason_of("reject_code"))
 
 
 def weather_observations(weather_responses: DataFrame) -> DataFrame:
@@ -126,7 +136,7 @@ def response_status_counts(weather_responses: DataFrame) -> DataFrame:
 
 def late_response_report(weather_responses: DataFrame, lateness: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
     """Per UTC day of request: responses, late ones, timed-out ones and the longest delay."""
-    rows = dedupe_by_id(weather_responses.select("response_id", "requested_at", "received_at"), "response_id")
+    rows = drop_copies(weather_responses.select("response_id", "requested_at", "received_at"))
     delay = micros_between("requested_at", "received_at")
     limit_us = int(lateness.total_seconds() * 1_000_000)
     return rows.groupBy(utc_day("requested_at").alias("day")).agg(

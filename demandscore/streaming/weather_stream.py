@@ -80,7 +80,7 @@ def classified_marks(responses: DataFrame) -> DataFrame:
     ``reason`` only after a stateful step, so the filter is not pushed below
     the parse.
     """
-    return weather_plans.add_marks(weather_plans.classified_responses(responses).drop("body"))
+    return weather_plans.add_marks(weather_plans.classified_responses(responses).drop("body", "reject_code"))
 
 
 # --- marks ------------------------------------------------------------------------------

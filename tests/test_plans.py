@@ -27,13 +27,13 @@ def test_weather_bodies_are_parsed_once(spark):
     assert "MapInPandas" not in plan and "Python" not in plan
 
 
-def test_copies_are_removed_after_the_body_is_dropped(spark):
-    plan = _plan(jobs.weather_rejects(spark, data_dir("sf0.01")))
-    exchange = [line for line in plan.splitlines() if "Exchange hashpartitioning(response_id" in line]
-    assert exchange
-    # The shuffle below the de-duplication carries no body column.
-    shuffled = plan.split("Exchange hashpartitioning(response_id")[0]
-    assert "body" not in shuffled.split("Aggregate")[0]
+def test_copies_are_removed_by_a_hash_aggregate_without_bodies(spark):
+    for job in [jobs.weather_rejects, jobs.weather_observations, jobs.html_table_rows, jobs.population_rows]:
+        plan = _plan(job(spark, data_dir("sf0.01")))
+        shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+        assert shuffles, job.__name__
+        assert not any("body" in line or "html" in line for line in shuffles), job.__name__
+        assert "SortAggregate" not in plan, job.__name__
 
 
 def test_no_whole_table_window_over_signal_rows(spark):
