@@ -3,11 +3,11 @@
 from demandscore.operators.keyed import (
     best_per_key,
     drop_copies,
-    max_per_key,
     restrict_to_keys,
     split_rejects,
 )
 from demandscore.operators.ranking import priority_union, rank_bounded, top_k
+from demandscore.operators.tables import exclude_keys, fill_defaults, fill_numeric, left_join_all, with_constant
 from demandscore.operators.shares import (
     exact_sum,
     linear_combination,
@@ -22,8 +22,11 @@ __all__ = [
     "best_per_key",
     "drop_copies",
     "exact_sum",
+    "exclude_keys",
+    "fill_defaults",
+    "fill_numeric",
+    "left_join_all",
     "linear_combination",
-    "max_per_key",
     "mean_of_shares",
     "percent_of",
     "priority_union",
@@ -34,4 +37,5 @@ __all__ = [
     "split_rejects",
     "top_k",
     "total_of",
+    "with_constant",
 ]

@@ -33,11 +33,6 @@ def best_per_key(
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col("_best").getField(p).alias(p) for p in payload])
 
 
-def max_per_key(df: DataFrame, key: str, value: str, out: str | None = None) -> DataFrame:
-    """Largest non-NULL value per key (NULL only when every value is NULL)."""
-    return df.groupBy(key).agg(F.max(value).alias(out or value))
-
-
 def drop_copies(df: DataFrame) -> DataFrame:
     """Remove exact copies, for inputs whose rows with equal ids are copies.
 

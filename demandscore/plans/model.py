@@ -21,6 +21,7 @@ from demandscore.functions.timefns import local_hour, timestamp_literal
 from demandscore.operators.keyed import restrict_to_keys
 from demandscore.operators.ranking import rank_bounded
 from demandscore.operators.shares import exact_sum, mean_of_shares, percent_of, round_to, share_of_total
+from demandscore.operators.tables import fill_numeric, with_constant
 
 # Column order of the score matrix.
 MATRIX_SCORES = ["city_score", "revenue_score", "weather_score", "transport_score", "poi_score", "safety_score"]
@@ -103,8 +104,10 @@ def demand_expr(t: Column, cfg: DemandConfig = DEFAULT_CONFIG) -> Column:
 
 
 def with_demand(matrix: DataFrame, t: Column, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
-    filled = matrix.fillna(0.0, subset=[s for s in MATRIX_SCORES if s in matrix.columns])
-    return filled.withColumn("time_score", t).withColumn("expected_demand", demand_expr(F.col("time_score"), cfg))
+    """The matrix with missing scores as 0, the time score t on every row, and demand."""
+    filled = fill_numeric(matrix, 0.0, [s for s in MATRIX_SCORES if s in matrix.columns])
+    timed = with_constant(filled, "time_score", t)
+    return timed.withColumn("expected_demand", demand_expr(F.col("time_score"), cfg))
 
 
 def expected_demand(

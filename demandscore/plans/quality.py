@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandscore.functions.keys import city_key, has_city_key
+from demandscore.operators.keyed import split_rejects
 from demandscore.operators.shares import exact_sum
 from demandscore.schemas import SIGNAL_TABLES
 
@@ -42,11 +43,10 @@ def validate_signals(tables: Mapping[str, DataFrame]) -> tuple[dict[str, DataFra
     passed, failed = {}, []
     for name, numeric in SIGNAL_TABLES.items():
         checked = tables[name].withColumn("_reason", validation_reason(numeric))
-        passed[name] = checked.where(F.col("_reason").isNull()).drop("_reason")
+        kept, rejected = split_rejects(checked, F.col("_reason").isNull())
+        passed[name] = kept.drop("_reason")
         failed.append(
-            checked.where(F.col("_reason").isNotNull()).select(
-                F.lit(name).alias("table_name"), "city", "loaded_at", F.col("_reason").alias("reason")
-            )
+            rejected.select(F.lit(name).alias("table_name"), "city", "loaded_at", F.col("_reason").alias("reason"))
         )
     return passed, _stack(failed)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from demandscore.config import DEFAULT_CONFIG, DemandConfig
 from demandscore.functions.keys import city_key, lower_city
 from demandscore.operators.keyed import restrict_to_keys
+from demandscore.operators.tables import exclude_keys, fill_defaults, left_join_all
 from demandscore.operators.ranking import priority_union, top_k
 
 
@@ -48,7 +49,7 @@ def city_shortlist(tourism_cities: DataFrame, population: DataFrame, cfg: Demand
     top = tourism_top_k(tourism_cities, cfg.top_tourism).select("city", F.col("rank").alias("pos"))
     # A city's best place among the candidates is its largest population.
     candidates = population.where(F.col("city").isNotNull()).groupBy("city").agg(F.max("population").alias("population"))
-    fresh = candidates.join(F.broadcast(top.select("city")), "city", "left_anti")
+    fresh = exclude_keys(candidates, top, "city", bounded=cfg.top_tourism)
     fill = top_k(fresh, [F.col("population").desc_nulls_last(), F.col("city").asc()], cfg.shortlist_size, "pos")
     return priority_union([top, fill.select("city", "pos")], "city", cfg.shortlist_size)
 
@@ -62,14 +63,14 @@ def _best_inputs(population: DataFrame, tourism_cities: DataFrame) -> tuple[Data
 def _profile(spine: DataFrame, pop: DataFrame, tour: DataFrame, cfg: DemandConfig) -> DataFrame:
     pop_best = pop.groupBy("key").agg(F.max("population").alias("population"))
     tour_best = tour.groupBy("key").agg(F.max("tourists_count_cr").alias("tourists_count_cr"))
-    joined = spine.join(pop_best, "key", "left").join(tour_best, "key", "left")
-    return joined.select(
+    joined = left_join_all(spine, [pop_best, tour_best], "key")
+    lakhs = joined.select(
         "city",
-        F.coalesce(F.col("tourists_count_cr"), F.lit(cfg.default_tourists_cr)).alias("tourists_count_cr"),
-        F.coalesce(F.floor(F.col("population") / F.lit(100000)), F.lit(cfg.default_population_l))
-        .cast("bigint")
-        .alias("population_L"),
+        "tourists_count_cr",
+        F.floor(F.col("population") / F.lit(100000)).cast("bigint").alias("population_L"),
     )
+    defaults = {"tourists_count_cr": cfg.default_tourists_cr, "population_L": cfg.default_population_l}
+    return fill_defaults(lakhs, defaults)
 
 
 def city_profile(

@@ -20,6 +20,7 @@ from demandscore.functions.text import fill_template
 from demandscore.functions.timefns import micros_between, utc_day
 from demandscore.operators.keyed import best_per_key, drop_copies, restrict_to_keys
 from demandscore.operators.partitioning import spread
+from demandscore.operators.tables import exclude_keys
 
 MARK_COLUMNS = ["temperature", "temp_marks", "rainfall_mm", "rain_marks"]
 
@@ -118,7 +119,7 @@ def weather_ingest(shortlist: DataFrame, weather_responses: DataFrame, cfg: Dema
 
 def cities_without_weather(shortlist: DataFrame, weather: DataFrame) -> DataFrame:
     """Shortlisted cities that have no usable response."""
-    return shortlist.join(weather.select("city"), "city", "left_anti")
+    return exclude_keys(shortlist, weather, "city", bounded=DEFAULT_CONFIG.shortlist_size)
 
 
 def weather_band_counts(weather_responses: DataFrame) -> DataFrame:

@@ -145,3 +145,36 @@ def test_matrix_keeps_highest_score_per_key(spark):
 def test_time_scores(spark):
     scores = {r.hour: r.time_score for r in model.time_score(model.hour_profile(spark)).collect()}
     assert scores[9] == 8.33 and scores[3] == 0.0 and scores[6] == 1.67 and scores[18] == 6.67
+
+
+# Raw signals of ten sample cities and their expected shares: revenue,
+# transport passengers, points of interest, safety value.
+SAMPLE_SIGNALS = {
+    "delhi": (21500, 14.26, 765000, 16.94, 18000, 13.31, 45, 7.41),
+    "mumbai": (20000, 13.26, 650000, 14.40, 20330, 15.03, 50, 8.24),
+    "bengaluru": (17500, 11.60, 490000, 10.85, 20760, 15.35, 55, 9.06),
+    "hyderabad": (15500, 10.28, 440000, 9.75, 15140, 11.20, 60, 9.88),
+    "chennai": (16000, 10.61, 525000, 11.63, 13930, 10.30, 65, 10.71),
+    "kolkata": (14800, 9.81, 490000, 10.85, 11320, 8.37, 60, 9.88),
+    "agra": (10500, 6.96, 305000, 6.76, 6820, 5.04, 70, 11.53),
+    "ahmedabad": (11000, 7.29, 330000, 7.31, 9440, 6.98, 68, 11.20),
+    "surat": (14700, 9.75, 280000, 6.20, 13430, 9.93, 62, 10.21),
+    "varanasi": (9300, 6.17, 240000, 5.32, 6060, 4.48, 72, 11.86),
+}
+
+
+def test_sample_signal_scores(spark):
+    rev = spark.createDataFrame([(c, v[0] - 4000, 4000) for c, v in SAMPLE_SIGNALS.items()], "city string, revenue_delivery_apps bigint, revenue_ride_sharing bigint")
+    mov = spark.createDataFrame([(c, 1, 1, (v[2] - 150000) // 200, 100) for c, v in SAMPLE_SIGNALS.items()], INPUTS["movements"].fieldNames()[:5])
+    poi = spark.createDataFrame([(c, v[4] - 300, 200, 60, 40) for c, v in SAMPLE_SIGNALS.items()], INPUTS["poi_counts"].fieldNames()[:5])
+    # safety value v = (index - crime + 100) / 2, so index = v and crime = 100 - v.
+    saf = spark.createDataFrame([(c, v[6], 100 - v[6]) for c, v in SAMPLE_SIGNALS.items()], "city string, safety_index bigint, crime_rate bigint")
+    got = {
+        "revenue": {r.city: r.revenue_score for r in signals.revenue_score(rev).collect()},
+        "transport": {r.city: r.transport_score for r in signals.transport_score(mov).collect()},
+        "poi": {r.city: r.poi_score for r in signals.poi_score(poi).collect()},
+        "safety": {r.city: r.safety_score for r in signals.safety_score(saf).collect()},
+    }
+    for city, v in SAMPLE_SIGNALS.items():
+        assert (got["revenue"][city], got["transport"][city], got["poi"][city], got["safety"][city]) == (v[1], v[3], v[5], v[7]), city
+    assert round(sum(got["safety"].values()), 2) == 99.98
