@@ -22,6 +22,7 @@ from demandscore.plans.pipeline import DemandRun
 from demandscore.schemas import INPUTS, SIGNAL_TABLES
 from demandscore.session import output_path
 from demandscore.sources.catalog import overwrite_table, reset_table
+from demandscore.sources.fetch import Fetcher, http_fetcher
 from demandscore.sources.files import read_single_csv, write_single_csv
 from demandscore.sources.tables import read_input
 
@@ -193,6 +194,34 @@ def weather_request_urls(spark: SparkSession, data_dir: str, template: str | Non
     return weather.weather_request_urls(run.shortlist, template or run.cfg.url_template)
 
 
+def weather_fetch(
+    spark: SparkSession,
+    data_dir: str,
+    fetcher: Fetcher | None = None,
+    api_key: str | None = None,
+    partitions: int = 1,
+    min_interval_s: float = 1.0,
+    table: str = "weather_fetched",
+) -> DataFrame:
+    """Fetch current weather for each shortlisted city and store every response.
+
+    Without ``fetcher`` the live service of the configured template is called
+    with ``api_key``. At most ``partitions / min_interval_s`` requests per
+    second are sent. The responses are written to table ``table`` before they
+    are returned, so reading them again repeats no request.
+    """
+    run = DemandRun(spark, data_dir)
+    fetched = weather.weather_fetch(
+        run.shortlist,
+        run.cfg.url_template,
+        fetcher or http_fetcher(api_key),
+        partitions,
+        min_interval_s,
+        secret=api_key,
+    )
+    return overwrite_table(fetched, table)
+
+
 def weather_fetch_pending(
     spark: SparkSession, data_dir: str, run_start: dt.datetime = DEFAULT_FETCH_RUN_START
 ) -> DataFrame:

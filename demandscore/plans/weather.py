@@ -21,6 +21,7 @@ from demandscore.functions.timefns import micros_between, utc_day
 from demandscore.operators.keyed import best_per_key, drop_copies, restrict_to_keys
 from demandscore.operators.partitioning import spread
 from demandscore.operators.tables import exclude_keys
+from demandscore.sources.fetch import Fetcher, fetch_by_key
 
 MARK_COLUMNS = ["temperature", "temp_marks", "rainfall_mm", "rain_marks"]
 
@@ -153,6 +154,37 @@ def weather_request_urls(shortlist: DataFrame, template: str) -> DataFrame:
     return shortlist.select("rank", "city", fill_template(template, "city").alias("url"))
 
 
+def weather_fetch(
+    shortlist: DataFrame,
+    template: str,
+    fetcher: Fetcher,
+    partitions: int = 1,
+    min_interval_s: float = 1.0,
+    secret: str | None = None,
+) -> DataFrame:
+    """Request current weather once per shortlisted city, throttled; every outcome kept.
+
+    Returns rows in the layout of stored weather responses (plus the request
+    address and any call error), so they can be stored and then scored from
+    storage by the same plans as any other response. ``response_id`` is a
+    hash of the address and request time. The requests run on executors; the
+    result must be written before it is read twice, or a recomputation would
+    call the service again.
+    """
+    urls = weather_request_urls(shortlist, template)
+    fetched = fetch_by_key(urls, "city", "url", fetcher, partitions, min_interval_s, secret)
+    return fetched.select(
+        F.xxhash64("url", "requested_at").alias("response_id"),
+        "city",
+        "requested_at",
+        "received_at",
+        "http_status",
+        "body",
+        "url",
+        "error",
+    )
+
+
 def weather_fetch_pending(
     shortlist: DataFrame, weather_responses: DataFrame, run_start: dt.datetime, cfg: DemandConfig = DEFAULT_CONFIG
 ) -> DataFrame:

@@ -26,3 +26,24 @@ def test_fetch_by_key_throttles_stores_and_redacts(spark):
     assert rows["bad city"].http_status is None and rows["bad city"].received_at is None
     assert secret not in rows["bad city"].error and "***" in rows["bad city"].error
     assert elapsed >= 0.6
+
+
+def test_weather_fetch_keeps_every_outcome_in_response_layout(spark):
+    from demandscore.plans.weather import weather_fetch
+
+    shortlist = spark.createDataFrame([(1, "agra"), (2, "new delhi"), (3, "kota")], "rank int, city string")
+
+    # A fake service, made up for the test: one city times out, one is unknown.
+    def fake_fetcher(url):
+        if "kota" in url:
+            raise TimeoutError("timed out")
+        if "new%20delhi" in url:
+            return 404, '{"cod":"404","message":"city not found"}'
+        return 200, '{"main":{"temp":30.5}}'
+
+    rows = {r.city: r for r in weather_fetch(shortlist, "https://w.example/q={city}", fake_fetcher, 2, 0.05).collect()}
+    assert set(rows) == {"agra", "new delhi", "kota"}
+    assert rows["agra"].http_status == 200 and rows["agra"].error is None
+    assert rows["new delhi"].http_status == 404 and rows["new delhi"].url == "https://w.example/q=new%20delhi"
+    assert rows["kota"].http_status is None and rows["kota"].received_at is None and "timed out" in rows["kota"].error
+    assert len({r.response_id for r in rows.values()}) == 3
