@@ -3,6 +3,8 @@
 from demandscore.operators.keyed import (
     best_per_key,
     drop_copies,
+    latest_per_key,
+    packed_order,
     restrict_to_keys,
     split_rejects,
 )
@@ -25,9 +27,11 @@ __all__ = [
     "exclude_keys",
     "fill_defaults",
     "fill_numeric",
+    "latest_per_key",
     "left_join_all",
     "linear_combination",
     "mean_of_shares",
+    "packed_order",
     "percent_of",
     "priority_union",
     "rank_bounded",

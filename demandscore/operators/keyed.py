@@ -1,15 +1,23 @@
 """Picking one row per key.
 
-Every "one row per key" rule here is a hash aggregate of ``max(struct(...))``:
-the struct holds the ordering fields first and the payload after them, so the
-maximum is the wanted row and ties are broken deterministically by the payload.
-Unlike a ``row_number()`` window, the aggregate combines map-side, so a key
-that holds a third of all rows costs one partial row per task, not one sort.
+Every "one row per key" rule here is a keyed aggregate with a partial step in
+each task, so a key that holds a third of all rows costs one partial row per
+task in the shuffle, unlike a ``row_number()`` window, which sorts and ranks
+every row of the key in one task.
+
+``best_per_key`` takes any ordering: it is ``max(struct(order..., payload...))``
+and ties are broken deterministically by the payload. A struct buffer is not
+fixed-width, so Spark runs it as a sort-based aggregate. ``latest_per_key``
+covers the common case of a time and an id that are never NULL: both are packed
+into one exact decimal and every payload column is a ``max_by`` over it, which
+keeps fixed-width buffers and runs as a hash aggregate (no sort per task) when
+the payload columns are fixed-width too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +41,38 @@ def best_per_key(
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col("_best").getField(p).alias(p) for p in payload])
 
 
+# Packed order: micros of the time times 2^64, plus the id shifted to be
+# non-negative; exact for every Spark timestamp (|micros| < 2^58) in 38 digits.
+_PACKED = "decimal(38,0)"
+_ID_SPAN = Decimal(2**64)
+_ID_SHIFT = Decimal(2**63)
+
+
+def packed_order(time_col: Column | str, id_col: Column | str) -> Column:
+    """One exact number ordered like the pair (time, id); NULL if either is NULL."""
+    micros = F.unix_micros(_col(time_col)).cast(_PACKED)
+    shifted = _col(id_col).cast(_PACKED) + F.lit(_ID_SHIFT).cast(_PACKED)
+    return (micros * F.lit(_ID_SPAN).cast(_PACKED) + shifted).cast(_PACKED)
+
+
+def latest_per_key(
+    df: DataFrame,
+    keys: Sequence[str],
+    time_col: str,
+    id_col: str,
+    payload: Sequence[str],
+) -> DataFrame:
+    """One row per key: the row with the latest ``time_col``, then the highest ``id_col``.
+
+    Both columns must never be NULL (a row with either NULL is never chosen).
+    Rows sharing a key, time and id must be copies, so each payload column,
+    taken separately at the greatest packed order, comes from the same row.
+    Output columns: keys, then payload.
+    """
+    order = packed_order(time_col, id_col)
+    return df.groupBy(*keys).agg(*[F.max_by(F.col(p), order).alias(p) for p in payload])
+
+
 def drop_copies(df: DataFrame) -> DataFrame:
     """Remove exact copies, for inputs whose rows with equal ids are copies.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandscore.functions.keys import city_key, has_city_key
-from demandscore.operators.keyed import best_per_key
+from demandscore.operators.keyed import best_per_key, latest_per_key
 from demandscore.plans import weather as weather_plans
 from demandscore.sources.catalog import merge_into_table
 
@@ -35,9 +35,8 @@ def current_third_parties(rows: DataFrame) -> DataFrame:
 
 def current_weather(rows: DataFrame) -> DataFrame:
     """Per key the observation requested last, then with the highest id."""
-    order = [F.col("requested_at"), F.col("response_id")]
     payload = ["response_id", "requested_at", *weather_plans.MARK_COLUMNS]
-    return best_per_key(rows, ["city"], order, payload)
+    return latest_per_key(rows, ["city"], "requested_at", "response_id", payload)
 
 
 def current_population(rows: DataFrame) -> DataFrame:

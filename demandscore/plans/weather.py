@@ -18,7 +18,7 @@ from demandscore.functions.bands import rain_marks, temperature_marks
 from demandscore.functions.keys import city_key
 from demandscore.functions.text import fill_template
 from demandscore.functions.timefns import micros_between, utc_day
-from demandscore.operators.keyed import best_per_key, drop_copies, restrict_to_keys
+from demandscore.operators.keyed import drop_copies, packed_order, restrict_to_keys
 from demandscore.operators.partitioning import spread
 from demandscore.operators.tables import exclude_keys
 from demandscore.sources.fetch import Fetcher, fetch_by_key
@@ -88,9 +88,24 @@ def weather_marks(weather_responses: DataFrame) -> DataFrame:
     return marked.select("response_id", "city", "requested_at", *MARK_COLUMNS)
 
 
-def _latest(marks: DataFrame, key_col: str = "key") -> DataFrame:
-    order = [F.col("requested_at"), F.col("response_id")]
-    return best_per_key(marks, [key_col], order, ["response_id", "requested_at", *MARK_COLUMNS])
+def latest_usable_per_key(marked: DataFrame, key_col: str = "key") -> DataFrame:
+    """Per key, the usable row with the latest request time, then the highest id.
+
+    ``marked`` holds classified responses with marks (``classified_responses``
+    then ``add_marks``), copies included: a copy cannot change a maximum, so no
+    copy removal is needed. Usability is folded into the order instead of a
+    filter (which would be pushed below the parse), and the order is packed so
+    that the aggregate hashes and combines map-side: one shuffle of one
+    partial row per key and task. Works on a batch or a stream.
+    """
+    payload = ["response_id", "requested_at", *MARK_COLUMNS]
+    rank = F.when(F.col("reason").isNull(), packed_order("requested_at", "response_id"))
+    best = marked.groupBy(key_col).agg(*[F.max_by(F.col(p), rank).alias(p) for p in payload])
+    return best.where(F.col("response_id").isNotNull())
+
+
+def _marked_by_key(weather_responses: DataFrame) -> DataFrame:
+    return add_marks(classified_responses(weather_responses)).withColumn("key", city_key("city"))
 
 
 def weather_latest_per_city(weather_responses: DataFrame) -> DataFrame:
@@ -99,10 +114,8 @@ def weather_latest_per_city(weather_responses: DataFrame) -> DataFrame:
     A partial aggregate per task keeps one candidate per key, so a city with a
     tenth of all requests costs one row per task in the shuffle.
     """
-    marks = weather_marks(weather_responses).withColumn("key", city_key("city"))
-    return _latest(marks).withColumnRenamed("key", "city").select(
-        "city", "response_id", "requested_at", *MARK_COLUMNS
-    )
+    latest = latest_usable_per_key(_marked_by_key(weather_responses))
+    return latest.select(F.col("key").alias("city"), "response_id", "requested_at", *MARK_COLUMNS)
 
 
 def weather_ingest(shortlist: DataFrame, weather_responses: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -112,9 +125,8 @@ def weather_ingest(shortlist: DataFrame, weather_responses: DataFrame, cfg: Dema
     (the shortlist is bounded), then reduced to the latest per key.
     """
     spine = shortlist.select("city", city_key("city").alias("key"))
-    marks = weather_marks(weather_responses).withColumn("key", city_key("city"))
-    marks = restrict_to_keys(marks, "key", spine, "key", cfg.shortlist_size)
-    latest = _latest(marks)
+    wanted = restrict_to_keys(weather_responses, city_key("city"), spine, "key", cfg.shortlist_size)
+    latest = latest_usable_per_key(_marked_by_key(wanted))
     return spine.join(latest, "key", "inner").select("city", *MARK_COLUMNS)
 
 

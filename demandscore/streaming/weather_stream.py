@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from demandscore.functions.keys import city_key
-from demandscore.operators.keyed import best_per_key
+from demandscore.operators.keyed import latest_per_key
 from demandscore.plans import weather as weather_plans
 from demandscore.session import run_id
 
@@ -178,22 +178,18 @@ def _union(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 def latest_stream(responses: DataFrame) -> DataFrame:
     """Per city key, the usable observation with the latest request time (then id).
 
-    A streaming aggregate of max(struct): its state holds one row per key, and
-    in update mode each batch emits the keys whose best row changed.
+    A streaming aggregate of ``max_by`` over the packed (request time, id)
+    order of usable rows: its state holds one fixed-width row per key, and in
+    update mode each batch emits the keys whose best row changed.
     """
     keyed = classified_marks(responses).withColumn("key", city_key("city"))
-    payload = ["response_id", "requested_at", *weather_plans.MARK_COLUMNS]
-    usable = F.col("reason").isNull()
-    order = [F.col("requested_at").alias("_o0"), F.col("response_id").alias("_o1")]
-    candidate = F.when(usable, F.struct(*order, *[F.col(p) for p in payload]))
-    best = keyed.groupBy("key").agg(F.max(candidate).alias("_best")).where(F.col("_best").isNotNull())
-    return best.select(F.col("key").alias("city"), *[F.col("_best").getField(p).alias(p) for p in payload])
+    best = weather_plans.latest_usable_per_key(keyed)
+    return best.select(F.col("key").alias("city"), *LATEST_OUTPUT[1:])
 
 
 def _merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     rows = _union(current, batch)
-    order = [F.col("requested_at"), F.col("response_id")]
-    return best_per_key(rows, ["city"], order, LATEST_OUTPUT[1:]).select(*LATEST_OUTPUT)
+    return latest_per_key(rows, ["city"], "requested_at", "response_id", LATEST_OUTPUT[1:]).select(*LATEST_OUTPUT)
 
 
 def start_latest_stream(

@@ -110,3 +110,29 @@ def test_local_hour_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert hours == [9, 9, 9]
+
+
+def test_latest_per_key_matches_brute_force_and_hashes(spark):
+    import random
+
+    from demandscore.operators.keyed import latest_per_key
+
+    rng = random.Random(7)
+    times = [dt.datetime(1969, 12, 31, 23, 59, 59), dt.datetime(1970, 1, 1), dt.datetime(2026, 7, 1, 9, 30)]
+    ids = [-(2**63), -5, 0, 3, 2**63 - 1]
+    rows = []
+    for n in range(300):
+        key = rng.choice(["a", "b", "c", "hot"] + ["hot"] * 6)
+        t, i = rng.choice(times), rng.choice(ids)
+        # Rows with equal time and id carry equal values, as copies do.
+        rows.append((key, t, i, float((t.toordinal() * 31 + i) % 1000)))
+    rows += rows[:20]  # exact copies
+    df = spark.createDataFrame(rows, "key string, t timestamp, i long, v double")
+    result = latest_per_key(df, ["key"], "t", "i", ["t", "i", "v"])
+    got = {r.key: (r.t, r.i, r.v) for r in result.collect()}
+    want = {}
+    for key, t, i, v in rows:
+        if key not in want or (t, i) > want[key][:2]:
+            want[key] = (t, i, v)
+    assert got == want
+    assert "HashAggregate" in result._jdf.queryExecution().executedPlan().toString()
