@@ -54,12 +54,16 @@ def third_parties_batch(third_parties: DataFrame) -> DataFrame:
 
 
 def weather_batch(weather_responses: DataFrame) -> DataFrame:
-    """Marked observations of the responses that arrived (timed-out ones never do)."""
+    """The latest usable observation per key among the responses that arrived.
+
+    Timed-out responses never arrive. The batch is reduced to one row per key
+    before the merge (the merge keeps a maximum, so reducing first gives the
+    same table), so the merge shuffles one row per key, not every response.
+    """
     arrived = weather_responses.where(F.col("received_at").isNotNull())
-    marks = weather_plans.weather_marks(arrived)
-    return marks.select(
-        city_key("city").alias("city"), "response_id", "requested_at", *weather_plans.MARK_COLUMNS
-    )
+    marked = weather_plans.add_marks(weather_plans.classified_responses(arrived)).withColumn("key", city_key("city"))
+    latest = weather_plans.latest_usable_per_key(marked)
+    return latest.select(F.col("key").alias("city"), "response_id", "requested_at", *weather_plans.MARK_COLUMNS)
 
 
 def merge_tourism(spark: SparkSession, table: str, tourism_cities: DataFrame) -> DataFrame:
