@@ -4,10 +4,12 @@ Jobs write tables and exported files under one output root on shared storage.
 The root comes from the session, never from a machine-local default:
 
 * ``spark.demandscore.outputDir`` when set, otherwise
+* ``<spark.checkpoint.dir>/demandscore``, the shared folder the cluster names
+  for reliable checkpoints, otherwise
 * ``<spark.sql.warehouse.dir>/demandscore``.
 
-Lineage is cut with reliable checkpoints in the folder the cluster names in
-``spark.checkpoint.dir``; a job sets its own folder only when none is set.
+Jobs cut lineage by writing each layer as a table under that root and reading
+it back, so a lost executor repeats one stage, not the whole job.
 """
 
 from __future__ import annotations
@@ -50,6 +52,11 @@ def output_root(spark: SparkSession) -> str:
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
+    # The configured folder, not the per-application subfolder Spark makes
+    # inside it, so a later run replaces the files of the last one.
+    shared = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if shared:
+        return _join(shared, "demandscore")
     return _join(spark.conf.get("spark.sql.warehouse.dir"), "demandscore")
 
 
@@ -57,17 +64,6 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return _join(output_root(spark), *parts)
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """Reliable checkpoint folder named by the cluster, set here only if unset."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    target = configured or output_path(spark, "_checkpoints")
-    spark.sparkContext.setCheckpointDir(target)
-    return spark.sparkContext.getCheckpointDir() or target
-
-
 def run_id() -> str:
     """A fresh name for folders a single run creates."""
     return uuid.uuid4().hex

@@ -105,3 +105,16 @@ def test_merge_into_new_table(spark):
     batch = upserts.tourism_batch(spark.createDataFrame(LOADS[0], TOURISM))
     merged = merge_into_table(spark, name, batch, upserts.current_tourism)
     assert {r.city for r in merged.collect()} == {"agra", "delhi"}
+
+
+def test_output_root_prefers_the_configured_folder(spark):
+    from demandscore.session import OUTPUT_DIR_CONF, output_root
+
+    configured = spark.conf.get(OUTPUT_DIR_CONF)
+    assert output_root(spark) == configured.rstrip("/")
+    spark.conf.unset(OUTPUT_DIR_CONF)
+    try:
+        shared = spark.sparkContext.getConf().get("spark.checkpoint.dir")
+        assert shared and output_root(spark) == shared.rstrip("/") + "/demandscore"
+    finally:
+        spark.conf.set(OUTPUT_DIR_CONF, configured)
