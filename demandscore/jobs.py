@@ -294,10 +294,17 @@ def city_profile_all(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEF
 
 
 def _all_city_scores(spark: SparkSession, data_dir: str, cfg: DemandConfig) -> DataFrame:
-    """The all-city scorecard, written once as table scorecard_all_cities and read back."""
+    """The all-city scorecard, written once as table scorecard_all_cities and read back.
+
+    The parsed population rows and the key spine are written first (tables
+    population_rows and known_city_keys), since several parts of the plan
+    read them.
+    """
     tables = _signal_tables(spark, data_dir)
-    pop = population.population_rows(read_input(spark, data_dir, "city_pages"), cfg)
-    matrix = all_cities.all_city_matrix(tables, pop, read_input(spark, data_dir, "weather_responses"), cfg)
+    pop = overwrite_table(population.population_rows(read_input(spark, data_dir, "city_pages"), cfg), "population_rows")
+    spine = overwrite_table(all_cities.known_city_keys(tables), "known_city_keys")
+    responses = read_input(spark, data_dir, "weather_responses")
+    matrix = all_cities.all_city_matrix(tables, pop, responses, cfg, spine)
     times = model.time_score(model.hour_profile(spark), cfg.places)
     return overwrite_table(all_cities.scorecard_all_cities(matrix, times, cfg), "scorecard_all_cities")
 

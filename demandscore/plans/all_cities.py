@@ -35,9 +35,15 @@ def all_city_matrix(
     population_rows: DataFrame,
     weather_responses: DataFrame,
     cfg: DemandConfig = DEFAULT_CONFIG,
+    spine: DataFrame | None = None,
 ) -> DataFrame:
-    """Score matrix over every known city key."""
-    spine = known_city_keys(tables)
+    """Score matrix over every known city key.
+
+    The spine and the parsed population rows are each used by several parts
+    of the plan (the profile, its share totals, the weather cut, the matrix);
+    pass them written and read back, so pages are parsed and keys found once.
+    """
+    spine = known_city_keys(tables) if spine is None else spine
     profile = city_profile_all(spine, population_rows, tables["tourism_cities"], cfg)
     city_scores = model.city_score(profile, cfg.places)
     latest = weather.weather_latest_per_city(weather_responses).join(spine, "city", "left_semi")
