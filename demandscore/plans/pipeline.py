@@ -37,6 +37,11 @@ SCORE_FILE_SCHEMA = {
 }
 
 
+def _wait(futures) -> None:
+    for future in futures:
+        future.result()
+
+
 class DemandRun:
     """One run of the model over the raw inputs in ``data_dir``.
 
@@ -169,37 +174,37 @@ class DemandRun:
         path = self.export(rows, "gold_contribution.csv", ["city"])
         return read_single_csv(self.spark, path, rows.schema)
 
-    def run_layers(self, workers: int = 4) -> None:
+    def run_layers(self, workers: int = 8) -> None:
         """Compute every layer once.
 
-        Layers that do not depend on each other are submitted from a small
-        thread pool, so their (mostly small) Spark jobs share the cluster
-        instead of waiting for each other. Shared inputs of those branches are
-        computed first, so no layer is computed twice.
+        Independent layers are submitted from a thread pool, so their (mostly
+        small) Spark jobs share the cluster instead of waiting for each other:
+        the signal scores that do not depend on the shortlist start at once,
+        next to the page parsing that the shortlist needs. A layer is only
+        submitted once every layer it reads has been computed, so no layer is
+        computed twice.
         """
-        for layer in ("population", "tourism", "shortlist"):
-            getattr(self, layer)
-        branches = [
-            ("profile", "city_score"),
-            ("weather", "weather_score"),
-            ("transport", "transport_score"),
-            ("hours", "time_score"),
-            ("revenue_score",),
-            ("poi_score",),
-            ("safety_score",),
-        ]
-        self._in_parallel(branches, workers)
-        self._in_parallel([("matrix",)], workers)
-        self._in_parallel([("demand",), ("scorecard", "contribution")], workers)
-
-    def _in_parallel(self, branches, workers: int) -> None:
-        def run(chain):
-            for layer in chain:
-                getattr(self, layer)
-
         with ThreadPoolExecutor(max_workers=workers) as pool:
-            for future in [pool.submit(run, chain) for chain in branches]:
-                future.result()
+
+            def submit(*chains):
+                return [pool.submit(self._compute, chain) for chain in chains]
+
+            free = submit(
+                ("transport", "transport_score"),
+                ("hours", "time_score"),
+                ("revenue_score",),
+                ("poi_score",),
+                ("safety_score",),
+            )
+            _wait(submit(("population",), ("tourism",)))
+            self._compute(("shortlist",))
+            _wait(submit(("profile", "city_score"), ("weather", "weather_score")) + free)
+            self._compute(("matrix",))
+            _wait(submit(("demand",), ("scorecard", "contribution")))
+
+    def _compute(self, chain) -> None:
+        for layer in chain:
+            getattr(self, layer)
 
     def scorecard_with_contribution(self) -> DataFrame:
         """Run every layer; one row per scored city with every score and its contribution."""
