@@ -105,5 +105,7 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_by_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents as often as the mix takes them."""
     mix = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    times = docs.join(mix.hint("shuffle_hash").withColumnRenamed("doc_id", "mixed_id"), docs["doc_id"].eqNullSafe(F.col("mixed_id")))
-    return times.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*[docs[c] for c in docs.columns])
+    mix = mix.hint("shuffle_hash")
+    times = docs.join(mix, docs["doc_id"].eqNullSafe(mix["doc_id"]))
+    row = F.struct(*[docs[c] for c in docs.columns])
+    return times.select(F.explode(F.array_repeat(row, mix["copies"])).alias("row")).select("row.*")

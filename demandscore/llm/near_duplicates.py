@@ -249,11 +249,11 @@ def _stragglers(near: DataFrame, linked: DataFrame, exact, scratch: Scratch) ->
     if apart.isEmpty():
         return scratch.keep(apart.select(F.col("id").alias("a"), F.col("id").alias("b")))
     groups = apart.groupBy("node").agg(F.ceil(F.count("*") / NODE_LIMIT).cast("int").alias("groups"))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     group = F.pmod(F.xxhash64("id", F.lit(1)), F.col("groups"))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     rows = parted.join(groups, "node").select("node", "id", "text", own.alias("block"), every("groups").alias("group"))
-    visits = apart.join(groups, "node").select("node", "id", "text", every("blocks").cast("long").alias("block"), group.alias("group"))
+    visits = apart.join(groups, "node").select("node", "id", "text", every("blocks").alias("block"), group.alias("group"))
     both = rows.union(visits).select(F.xxhash64("node", "block", "group").alias("node"), "id", "text")
     return scratch.keep(_compare(both, exact))
 

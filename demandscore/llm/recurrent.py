@@ -29,7 +29,7 @@ def _read(x: np.ndarray, live: np.ndarray, weights: Weights, side: str, trace: l
     """The state after each step; a sequence keeps its state where it is not live."""
     given = x @ weights[f"{side}_in"] + weights[f"{side}_bias"]
     states = np.zeros((*x.shape[:2], HIDDEN), np.float32)
-    state = states[0]
+    state = np.zeros_like(states[0])
     for step in range(len(x)) if side == "ahead" else reversed(range(len(x))):
         own = state @ weights[f"{side}_state"]
         gates = _sigmoid(given[step, :, : 2 * HIDDEN] + own[:, : 2 * HIDDEN])
