@@ -12,25 +12,26 @@ are then confirmed on the full sets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandscore.llm.components import components
 from demandscore.llm.scratch import Scratch, read_table
 from demandscore.llm.words import SPACES, byte_values, mix, shingle_sets, whole_groups
 
-# Two documents of similarity s share a first-level node with chance s, and a
-# large node's children with s or more, as each picks 1 / s tokens on average:
-# over 0.5 for a tree in practice, so 14 trees miss under 1 pair in 10,000.
+# Two documents of similarity s share a first-level node with chance s, and one
+# child of each large node on average: over 0.5 for a tree in practice, so 14
+# trees miss under 1 pair in 10,000.
 TREES = 14
 TOKENS = 64
 TOKENS_SCHEMA = "doc_id long, n_shingles long, digest_a long, digest_b long, tokens array<int>"
 # Levels below the first; nodes still large then hold near copies of one text.
-LEVELS = 4
+LEVELS = 2
 NODE_LIMIT = 1000
 # Token agreement of a pair at threshold t falls below t - 0.17 with a chance
 # under 1 in 1,000 (64 tokens); such a pair can still be linked through others.
@@ -156,6 +157,21 @@ def _blocks(rows: DataFrame, pivot: str) -> DataFrame:
     return rows.withColumn("block", block).withColumn("node", F.xxhash64("node", "block")).drop("block")
 
 
+def _paths(threshold: float) -> list[Column]:
+    """Two places in the tokens for each child of a node, null for children it lacks.
+
+    Documents at the threshold agree in both with chance threshold ** 2, so a
+    node has 1 / threshold ** 2 children on average and such a pair shares one.
+    """
+    children = threshold**-2
+
+    def draw(*seed: int, below: int) -> Column:
+        return F.pmod(F.xxhash64("node", *map(F.lit, seed)), F.lit(below)).cast("int")
+
+    places = [F.struct(*[(draw(i, k, below=TOKENS - TREES) + TREES).alias("pq"[k]) for k in (0, 1)]) for i in range(math.ceil(children))]
+    return [F.when(draw(i, below=1000) < 1000 * (children - i), place) for i, place in enumerate(places)]
+
+
 def tree_nodes(members: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
     """(node, id) for every node small enough to compare, of all trees.
 
@@ -175,12 +191,9 @@ def tree_nodes(members: DataFrame, threshold: float, scratch: Scratch) -> DataFr
         if depth == LEVELS:
             leaves.append(_blocks(large, "least").select("node", "id"))
             break
-        # One more token for every child, a second one in 1 / threshold - 1 of the nodes.
-        chosen = [F.pmod(F.xxhash64("node", F.lit(i)), F.lit(TOKENS - TREES)).cast("int") + TREES for i in (0, 1)]
-        second = F.pmod(F.xxhash64("node", F.lit(2)), F.lit(1000)) < int(1000 * (1 / threshold - 1))
-        places = F.explode(F.when(second, F.array_distinct(F.array(*chosen))).otherwise(F.array(chosen[0]))).alias("place")
-        children = large.select("id", "node", places).join(members, "id")
-        level = children.select("id", F.xxhash64("node", "place", F.expr("tokens[place]")).alias("node"))
+        paths = F.explode(F.array_compact(F.array(*_paths(threshold)))).alias("path")
+        children = large.select("id", "node", paths).join(members, "id")
+        level = children.select("id", F.xxhash64("node", "path", F.expr("tokens[path.p]"), F.expr("tokens[path.q]")).alias("node"))
     nodes = leaves[0]
     for more in leaves[1:]:
         nodes = nodes.union(more)
