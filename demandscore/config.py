@@ -91,7 +91,7 @@ class DemandConfig:
     population_rows_per_page: int = 15
     default_population_l: int = 15
     default_tourists_cr: float = 1.0
-    as_of: dt.datetime = DEFAULT_AS_OF
+    as_of: dt.datetime | None = DEFAULT_AS_OF
     tz: str = DEFAULT_TZ
     table_class: str = "wikitable"
     population_cell: int = 3

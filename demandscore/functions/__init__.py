@@ -10,7 +10,7 @@ from demandscore.functions.text import (
     percent_encode,
     strip_whitespace,
 )
-from demandscore.functions.timefns import local_hour, micros_between, timestamp_literal, utc_day
+from demandscore.functions.timefns import micros_between, timestamp_literal, utc_day
 
 __all__ = [
     "band",
@@ -20,7 +20,6 @@ __all__ = [
     "has_city_key",
     "hour_value",
     "is_grouped_int",
-    "local_hour",
     "lower_city",
     "micros_between",
     "parse_grouped_int",

@@ -20,15 +20,6 @@ def timestamp_literal(value: dt.datetime | str) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
-def local_hour(ts: Column, tz: str) -> Column:
-    """Hour of day (0-23) of an instant on the wall clock of time zone tz.
-
-    convert_timezone reads the instant in the session zone and converts that
-    wall clock to tz, so the session zone cancels out.
-    """
-    return F.hour(F.convert_timezone(None, F.lit(tz), ts)).cast("bigint")
-
-
 def utc_day(ts: Column | str) -> Column:
     """Calendar day of an instant in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))

@@ -18,35 +18,41 @@ _NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
 def parse_body(body: Column | str) -> Column:
-    """VARIANT of the body, NULL when it is not valid JSON (truncated, HTML, empty)."""
-    return F.try_parse_json(_col(body))
+    """VARIANT of a list with the body in it, NULL when that is not valid JSON (truncated, HTML, empty).
+
+    A parser ignores what follows the first value of a text, but not what
+    follows a value in a list.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), _col(body), F.lit("]")))
 
 
 def _type_at(doc: Column, path: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(doc, path, "variant"))
 
 
-def starts_as_object(body: Column | str) -> Column:
-    """The text opens with '{' after JSON whitespace: a parsed object, not an array or scalar."""
-    return F.coalesce(_col(body).rlike(r"^[ \t\n\r]*\{"), F.lit(False))
+def is_one_object(body: Column | str, doc: Column) -> Column:
+    """The text is an object, not an array or scalar, and no second value follows it."""
+    trimmed = F.btrim(_col(body), F.lit(" \t\n\r"))
+    alone = F.try_variant_get(doc, "$[1]", "variant").isNull()
+    return F.coalesce(trimmed.startswith("{") & trimmed.endswith("}") & alone, F.lit(False))
 
 
 def main_is_object(doc: Column) -> Column:
-    return F.coalesce(_type_at(doc, "$.main").startswith("OBJECT"), F.lit(False))
+    return F.coalesce(_type_at(doc, "$[0].main").startswith("OBJECT"), F.lit(False))
 
 
 def temp_is_numeric(doc: Column) -> Column:
-    return F.coalesce(_type_at(doc, "$.main.temp").rlike(_NUMERIC_TYPE), F.lit(False))
+    return F.coalesce(_type_at(doc, "$[0].main.temp").rlike(_NUMERIC_TYPE), F.lit(False))
 
 
 def temperature(doc: Column) -> Column:
     """main.temp as a double (whole numbers included)."""
-    return F.try_variant_get(doc, "$.main.temp", "double")
+    return F.try_variant_get(doc, "$[0].main.temp", "double")
 
 
 def rainfall_mm(doc: Column) -> Column:
     """rain.1h when it is a number, else 0 (no rain key, only 3h, or a non-number)."""
-    path = "$.rain['1h']"
+    path = "$[0].rain['1h']"
     numeric = F.coalesce(_type_at(doc, path).rlike(_NUMERIC_TYPE), F.lit(False))
     return F.when(numeric, F.try_variant_get(doc, path, "double")).otherwise(F.lit(0.0))
 
@@ -60,7 +66,7 @@ def reject_code(body: Column | str, doc: Column) -> Column:
     body = _col(body)
     return (
         F.when(body.isNull(), F.lit(1))
-        .when(doc.isNull() | ~starts_as_object(body), F.lit(2))
+        .when(doc.isNull() | ~is_one_object(body, doc), F.lit(2))
         .when(~main_is_object(doc), F.lit(3))
         .when(~temp_is_numeric(doc), F.lit(4))
         .otherwise(F.lit(0))

@@ -11,7 +11,6 @@ moment of scoring, k, templates) default to the values in
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from demandscore.plans import all_cities, model, population, quality, shortlist,
 from demandscore.plans.pipeline import DemandRun
 from demandscore.schemas import INPUTS, SIGNAL_TABLES
 from demandscore.session import output_path
-from demandscore.sources.catalog import overwrite_table, reset_table
+from demandscore.sources.catalog import overwrite_table, table_of
 from demandscore.sources.fetch import Fetcher, http_fetcher
 from demandscore.sources.files import read_single_csv, write_single_csv
 from demandscore.sources.tables import read_input
@@ -118,11 +117,14 @@ def page_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return population.page_quality(read_input(spark, data_dir, "city_pages"))
 
 
-def population_latest(spark: SparkSession, data_dir: str, table: str = "population_current") -> DataFrame:
-    """Current population per city, newer fetches replacing older; upserts ``table``."""
+def population_latest(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Current population per city, newer fetches replacing older, merged into ``table``.
+
+    Like all current tables it keeps what earlier loads brought; by default
+    each data folder has its own.
+    """
     rows = population.population_latest(read_input(spark, data_dir, "city_pages"))
-    reset_table(spark, table, rows)
-    return upserts.merge_population(spark, table, rows)
+    return upserts.merge_population(spark, table or table_of("population_current", data_dir), rows)
 
 
 # --- tourism --------------------------------------------------------------------------
@@ -133,18 +135,16 @@ def tourism_top_k(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return shortlist.tourism_top_k(read_input(spark, data_dir, "tourism_cities"), k)
 
 
-def tourism_upsert(spark: SparkSession, data_dir: str, table: str = "tourism_current") -> DataFrame:
-    """Current tourism per city key: the file's loads merged into ``table`` (started empty)."""
-    batch = upserts.tourism_batch(read_input(spark, data_dir, "tourism_cities"))
-    reset_table(spark, table, batch)
+def tourism_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Current tourism per city key: the file's loads merged into ``table``."""
+    table = table or table_of("tourism_current", data_dir)
     return upserts.merge_tourism(spark, table, read_input(spark, data_dir, "tourism_cities"))
 
 
-def third_parties_upsert(spark: SparkSession, data_dir: str, table: str = "third_parties_current") -> DataFrame:
-    """Current revenue per city key: the file's loads merged into ``table`` (started empty)."""
-    raw = read_input(spark, data_dir, "third_parties")
-    reset_table(spark, table, upserts.third_parties_batch(raw))
-    return upserts.merge_third_parties(spark, table, raw)
+def third_parties_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Current revenue per city key: the file's loads merged into ``table``."""
+    table = table or table_of("third_parties_current", data_dir)
+    return upserts.merge_third_parties(spark, table, read_input(spark, data_dir, "third_parties"))
 
 
 # --- weather --------------------------------------------------------------------------
@@ -230,11 +230,10 @@ def weather_fetch_pending(
     return weather.weather_fetch_pending(run.shortlist, run.raw("weather_responses"), run_start, run.cfg)
 
 
-def weather_current_merge(spark: SparkSession, data_dir: str, table: str = "weather_current") -> DataFrame:
-    """Current weather per city key: arrived responses merged into ``table`` (started empty)."""
-    raw = read_input(spark, data_dir, "weather_responses")
-    reset_table(spark, table, upserts.weather_batch(raw))
-    return upserts.merge_weather(spark, table, raw)
+def weather_current_merge(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Current weather per city key: arrived responses merged into ``table``."""
+    table = table or table_of("weather_current", data_dir)
+    return upserts.merge_weather(spark, table, read_input(spark, data_dir, "weather_responses"))
 
 
 # --- the shortlisted model ------------------------------------------------------------
@@ -253,7 +252,7 @@ def weather_score(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAUL
 def score_matrix(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
     """Six scores per shortlisted city; writes every score file and the matrix file."""
     run = DemandRun(spark, data_dir, cfg)
-    run.run_layers()
+    run.score_layers()
     return run.matrix
 
 
@@ -337,8 +336,13 @@ def top_demand_cities(
 
 
 def signal_validation(spark: SparkSession, data_dir: str, quarantine: str = "signal_quarantine") -> DataFrame:
-    """Signal rows that cannot be scored as they stand; writes them to table ``quarantine``."""
-    _, failed = quality.validate_signals(_signal_tables(spark, data_dir))
+    """Signal rows that cannot be scored as they stand; writes them to table ``quarantine``.
+
+    The other rows of each signal go on unchanged, to table ``<signal>_valid``.
+    """
+    passed, failed = quality.validate_signals(_signal_tables(spark, data_dir))
+    for name, rows in passed.items():
+        overwrite_table(rows, f"{name}_valid")
     return overwrite_table(failed, quarantine)
 
 
@@ -406,7 +410,3 @@ def signal_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
-
-
-def with_places(cfg: DemandConfig, places: int | None) -> DemandConfig:
-    return replace(cfg, places=places)

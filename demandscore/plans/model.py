@@ -8,6 +8,7 @@ combined in double precision in the fixed order of the weights.
 from __future__ import annotations
 
 import datetime as dt
+from zoneinfo import ZoneInfo
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,6 @@ from demandscore import config
 from demandscore.config import DEFAULT_CONFIG, DemandConfig
 from demandscore.functions.bands import hour_value
 from demandscore.functions.keys import city_key
-from demandscore.functions.timefns import local_hour, timestamp_literal
 from demandscore.operators.keyed import restrict_to_keys
 from demandscore.operators.ranking import rank_bounded
 from demandscore.operators.shares import exact_sum, mean_of_shares, percent_of, round_to, share_of_total
@@ -84,9 +84,12 @@ def score_matrix(
     )
 
 
-def hour_of(as_of: dt.datetime | str, tz: str) -> Column:
-    """Hour of ``as_of`` on the wall clock of ``tz``."""
-    return local_hour(timestamp_literal(as_of), tz)
+def hour_of(as_of: dt.datetime | str | None, tz: str) -> int:
+    """Hour of ``as_of`` (None: now; without a zone: UTC) on the wall clock of ``tz``."""
+    moment = dt.datetime.fromisoformat(as_of) if isinstance(as_of, str) else as_of or dt.datetime.now(dt.timezone.utc)
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=dt.timezone.utc)
+    return moment.astimezone(ZoneInfo(tz)).hour
 
 
 def time_score_at(time_scores: DataFrame, as_of: dt.datetime | str, tz: str) -> Column:

@@ -22,7 +22,6 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from demandscore.config import DEFAULT_CONFIG, DemandConfig
 from demandscore.plans import model, population, shortlist, signals, weather
@@ -31,12 +30,6 @@ from demandscore.sources.catalog import overwrite_table
 from demandscore.sources.files import read_single_csv, write_single_csv
 from demandscore.sources.tables import read_input
 
-SCORE_FILE_SCHEMA = {
-    name: T.StructType([T.StructField("city", T.StringType()), T.StructField(f"{name}_score", T.DoubleType())])
-    for name in ("revenue", "city", "weather", "transport", "poi", "safety")
-}
-
-
 def _wait(futures) -> None:
     for future in futures:
         future.result()
@@ -98,9 +91,7 @@ class DemandRun:
 
     @cached_property
     def transport(self) -> DataFrame:
-        rows = signals.transport_volume(self.raw("movements"))
-        path = self.export(rows, "transport.csv")
-        return read_single_csv(self.spark, path, rows.schema)
+        return self._layer(signals.transport_volume(self.raw("movements")), "transport_volume", "transport.csv")
 
     @cached_property
     def hours(self) -> DataFrame:
@@ -109,9 +100,14 @@ class DemandRun:
         return read_single_csv(self.spark, path, rows.schema)
 
     # silver ----------------------------------------------------------------
+    def _layer(self, rows: DataFrame, table: str, file: str) -> DataFrame:
+        """A table that later layers read in parallel, with a CSV copy for others."""
+        written = overwrite_table(rows, table)
+        self.export(written, file)
+        return written
+
     def _score_file(self, name: str, rows: DataFrame) -> DataFrame:
-        path = self.export(rows, f"silver_{name}_score.csv")
-        return read_single_csv(self.spark, path, SCORE_FILE_SCHEMA[name])
+        return self._layer(rows, f"silver_{name}_score", f"silver_{name}_score.csv")
 
     @cached_property
     def revenue_score(self) -> DataFrame:
@@ -174,8 +170,14 @@ class DemandRun:
         path = self.export(rows, "gold_contribution.csv", ["city"])
         return read_single_csv(self.spark, path, rows.schema)
 
-    def run_layers(self, workers: int = 8) -> None:
-        """Compute every layer once.
+    def run_layers(self) -> None:
+        """Compute every layer once."""
+        self.score_layers()
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            _wait([pool.submit(self._compute, chain) for chain in (("demand",), ("scorecard", "contribution"))])
+
+    def score_layers(self, workers: int = 8) -> None:
+        """Compute the score matrix and every layer below it once.
 
         Independent layers are submitted from a thread pool, so their (mostly
         small) Spark jobs share the cluster instead of waiting for each other:
@@ -200,7 +202,6 @@ class DemandRun:
             self._compute(("shortlist",))
             _wait(submit(("profile", "city_score"), ("weather", "weather_score")) + free)
             self._compute(("matrix",))
-            _wait(submit(("demand",), ("scorecard", "contribution")))
 
     def _compute(self, chain) -> None:
         for layer in chain:

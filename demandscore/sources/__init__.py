@@ -1,6 +1,6 @@
 """Reading inputs, parsing pages, fetching responses and publishing results."""
 
-from demandscore.sources.catalog import merge_into_table, overwrite_table, reset_table, table_exists
+from demandscore.sources.catalog import merge_into_table, overwrite_table, table_exists
 from demandscore.sources.fetch import fetch_by_key, http_fetcher
 from demandscore.sources.files import read_single_csv, write_single_csv
 from demandscore.sources.html_tables import first_table, parse_first_tables
@@ -18,7 +18,6 @@ __all__ = [
     "read_input",
     "read_parquet",
     "read_single_csv",
-    "reset_table",
     "table_exists",
     "write_single_csv",
 ]

@@ -10,6 +10,7 @@ place. Earlier versions stay on storage as history.
 from __future__ import annotations
 
 from collections.abc import Callable
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,6 +54,6 @@ def merge_into_table(
     return overwrite_table(combine(rows), name, fmt, location)
 
 
-def reset_table(spark: SparkSession, name: str, empty_like: DataFrame, fmt: str = "parquet") -> DataFrame:
-    """Start table ``name`` empty, with the columns of ``empty_like``."""
-    return overwrite_table(empty_like.limit(0), name, fmt)
+def table_of(base: str, data_dir: str) -> str:
+    """A table name for the loads of one data folder, so that folders do not mix."""
+    return f"{base}_{crc32(data_dir.rstrip('/').encode()):08x}"

@@ -68,12 +68,12 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One raw input of the model from ``data_dir``: ``name``.parquet or ``name``.csv."""
     schema = INPUTS[name]
     base = f"{data_dir.rstrip('/')}/{name}"
-    if not _exists(spark, f"{base}.parquet") and _exists(spark, f"{base}.csv"):
+    if not path_exists(spark, f"{base}.parquet") and path_exists(spark, f"{base}.csv"):
         return read_csv(spark, f"{base}.csv", schema)
     return read_parquet(spark, f"{base}.parquet", schema)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     return bool(fs.exists(jvm_path))

@@ -2,22 +2,20 @@
 
 from demandscore.streaming.weather_stream import (
     VersionedFolder,
+    classified_marks,
     latest_stream,
-    marks_stream,
     start_latest_stream,
     start_marks_stream,
-    start_window_counts_stream,
-    classified_marks,
-    window_counts_stream,
+    stored_marks,
+    window_counts,
 )
 
 __all__ = [
     "VersionedFolder",
+    "classified_marks",
     "latest_stream",
-    "marks_stream",
     "start_latest_stream",
     "start_marks_stream",
-    "start_window_counts_stream",
-    "classified_marks",
-    "window_counts_stream",
+    "stored_marks",
+    "window_counts",
 ]

@@ -1,21 +1,18 @@
 """Weather responses as a stream.
 
-Three continuous jobs over a stream of stored responses (any streaming source
+Two continuous jobs over a stream of stored responses (any streaming source
 with the weather_responses schema, for example a folder that response files
 land in):
 
-* ``start_marks_stream``: marks every usable response once, however often it
-  is repeated, and appends them to a Parquet folder (exactly once through the
-  file sink's commit log);
+* ``start_marks_stream``: stores the marks of every usable response once,
+  however late it arrives and however often it is repeated; ``window_counts``
+  counts the stored ones by hour, telling late ones apart;
 * ``start_latest_stream``: keeps one current observation per city key, where
-  a late row never replaces a newer observation;
-* ``start_window_counts_stream``: counts usable responses per UTC hour of
-  request and temperature band, reporting rows that arrived too late.
-
-All three restart from their checkpoint folder without loss or repeats. The
-stateful ones write each micro-batch as a new committed version of a table
-folder (see ``VersionedFolder``); a replayed batch whose version is already
-committed is skipped, so merging a batch twice changes nothing.
+  a late row never replaces a newer observation.
+
+Both restart from their checkpoint folder without loss or repeats. A replayed
+batch adds nothing to the marks, whose ids are known by then, and its version
+of the current observations (see ``VersionedFolder``) is skipped.
 """
 
 from __future__ import annotations
@@ -29,22 +26,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from demandscore.functions.keys import city_key
+from demandscore.functions.timefns import utc_day
 from demandscore.operators.keyed import latest_per_key
 from demandscore.plans import weather as weather_plans
 from demandscore.session import run_id
+from demandscore.sources.tables import path_exists
 
 MARK_OUTPUT = ["response_id", "city", "temperature", "temp_marks", "rainfall_mm", "rain_marks"]
 LATEST_OUTPUT = ["city", "response_id", "requested_at", *weather_plans.MARK_COLUMNS]
 WINDOW_OUTPUT = ["window_start", "temp_marks", "responses", "late_dropped"]
-
-# Responses arrive at most this long after they were requested (three days,
-# with a day of margin); it bounds how long stream state is kept.
-DEFAULT_ARRIVAL_HORIZON = dt.timedelta(days=4)
-
-
-def _interval(delta: dt.timedelta) -> str:
-    return f"{int(delta.total_seconds())} seconds"
-
+MARK_STORE_SCHEMA = (
+    "response_id bigint, city string, temperature double, temp_marks bigint, rainfall_mm double, rain_marks bigint, "
+    "requested_at timestamp, received_at timestamp, day date"
+)
 
 @contextmanager
 def _state_partitions(spark: SparkSession, partitions: int | None):
@@ -86,38 +80,47 @@ def classified_marks(responses: DataFrame) -> DataFrame:
 # --- marks ------------------------------------------------------------------------------
 
 
-def marks_stream(responses: DataFrame, copy_window: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
-    """Marks of distinct usable responses, in arrival order.
+def stored_marks(spark: SparkSession, output_dir: str) -> DataFrame:
+    """What the marks stream has stored so far."""
+    if not path_exists(spark, output_dir):
+        return spark.createDataFrame([], MARK_STORE_SCHEMA)
+    return spark.read.schema(MARK_STORE_SCHEMA).parquet(output_dir)
+
 
-    Copies of a response are equal rows, so they share its arrival time; the
-    stream is de-duplicated on (response_id, received_at) under a watermark on
-    arrival time. Rows arrive in arrival order, so none is ever behind the
-    watermark, and state is kept only for ``copy_window`` of arrivals. Rows
-    without a body (timed-out calls, which never arrive) cannot be usable and
-    are left out first.
+def start_marks_stream(responses: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Append the marks of each usable response to a folder split by request day.
+
+    Copies of a response share its request time, so a batch is compared with
+    the stored ids of the days it touches alone. No response is too late, and
+    no state is kept besides the folder.
     """
-    arrived = responses.where(F.col("body").isNotNull())
-    marks = classified_marks(arrived).withWatermark("received_at", _interval(copy_window))
-    distinct = marks.dropDuplicates(["response_id", "received_at"])
-    return distinct.where(F.col("reason").isNull()).select(*MARK_OUTPUT)
+    spark = responses.sparkSession
 
+    def append(batch: DataFrame, _: int) -> None:
+        days = [row.day for row in batch.select(utc_day("requested_at").alias("day")).distinct().collect()]
+        known = stored_marks(spark, output_dir).where(F.col("day").isin(days)).select("day", "response_id")
+        usable = weather_plans.distinct_responses(batch).where(F.col("reason").isNull())
+        marks = weather_plans.add_marks(usable).withColumn("day", utc_day("requested_at"))
+        fresh = marks.join(known, ["day", "response_id"], "left_anti").select(*MARK_OUTPUT, "requested_at", "received_at", "day")
+        fresh.write.mode("append").partitionBy("day").parquet(output_dir)
+
+    writer = responses.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(append)
+    return _start(writer, spark, available_now, None)
 
-def start_marks_stream(
-    responses: DataFrame,
-    output_dir: str,
-    checkpoint_dir: str,
-    available_now: bool = True,
-    copy_window: dt.timedelta = dt.timedelta(hours=1),
-    state_partitions: int | None = None,
-) -> StreamingQuery:
-    writer = (
-        marks_stream(responses, copy_window)
-        .writeStream.format("parquet")
-        .option("path", output_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-    )
-    return _start(writer, responses.sparkSession, available_now, state_partitions)
+
+def window_counts(marks: DataFrame, lateness: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+    """Stored responses per UTC hour of request and temperature marks, on time and late.
+
+    A response is on time if it arrived no later than the end of its hour plus
+    ``lateness``. Only its own times decide, so late ones are counted whenever
+    they come.
+    """
+    hour = F.window("requested_at", "1 hour")
+    deadline_us = F.unix_micros(F.col("w.end")) + F.lit(int(lateness.total_seconds() * 1_000_000))
+    on_time = F.coalesce(F.unix_micros(F.col("received_at")) <= deadline_us, F.lit(False))
+    counts = marks.withColumn("w", hour).withColumn("on_time", on_time).groupBy("w", "temp_marks")
+    counts = counts.agg(F.count_if("on_time").alias("responses"), F.count_if(~F.col("on_time")).alias("late_dropped"))
+    return counts.select(F.col("w.start").alias("window_start"), "temp_marks", "responses", "late_dropped")
 
 
 # --- committed versions of a table folder ------------------------------------------------
@@ -206,58 +209,3 @@ def start_latest_stream(
 
     writer = latest_stream(responses).writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
     return _start(writer.foreachBatch(merge), responses.sparkSession, available_now, state_partitions)
-
-
-# --- windowed counts --------------------------------------------------------------------
-
-
-def window_counts_stream(
-    responses: DataFrame,
-    lateness: dt.timedelta = dt.timedelta(hours=1),
-    horizon: dt.timedelta = DEFAULT_ARRIVAL_HORIZON,
-) -> DataFrame:
-    """Usable responses per (UTC hour of request, temperature marks), on time and late.
-
-    A response counts in its window when it arrived no later than the window's
-    end plus ``lateness``; later or timed-out ones are counted as dropped. The
-    watermark on request time waits ``horizon + lateness`` (the longest an
-    arrival can take), so no row is discarded before it is counted, and a
-    window's state is released once no more rows can reach it.
-    """
-    marks = classified_marks(responses).withWatermark("requested_at", _interval(horizon + lateness))
-    distinct = marks.dropDuplicates(["response_id", "requested_at"]).where(F.col("reason").isNull())
-    windowed = distinct.withColumn("w", F.window("requested_at", "1 hour"))
-    deadline_us = F.unix_micros(F.col("w.end")) + F.lit(int(lateness.total_seconds() * 1_000_000))
-    on_time = F.coalesce(F.unix_micros(F.col("received_at")) <= deadline_us, F.lit(False))
-    grouped = windowed.withColumn("on_time", on_time).groupBy("w", "temp_marks")
-    counts = grouped.agg(
-        F.count(F.when(F.col("on_time"), True)).alias("responses"),
-        F.count(F.when(~F.col("on_time"), True)).alias("late_dropped"),
-    )
-    return counts.select(F.col("w.start").alias("window_start"), "temp_marks", "responses", "late_dropped")
-
-
-def _merge_windows(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    keys = ["window_start", "temp_marks"]
-    if current is None:
-        return batch.select(*WINDOW_OUTPUT)
-    kept = current.join(batch.select(*keys), keys, "left_anti")
-    return kept.unionByName(batch.select(*WINDOW_OUTPUT))
-
-
-def start_window_counts_stream(
-    responses: DataFrame,
-    table_dir: str,
-    checkpoint_dir: str,
-    lateness: dt.timedelta = dt.timedelta(hours=1),
-    available_now: bool = True,
-    state_partitions: int | None = None,
-) -> StreamingQuery:
-    folder = VersionedFolder(responses.sparkSession, table_dir)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        folder.commit(batch_id, lambda current: _merge_windows(current, batch))
-
-    stream = window_counts_stream(responses, lateness)
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-    return _start(writer.foreachBatch(merge), responses.sparkSession, available_now, state_partitions)

@@ -11,7 +11,6 @@ from demandscore.functions import (
     fill_template,
     has_city_key,
     hour_value,
-    local_hour,
     parse_grouped_int,
     percent_encode,
     rain_marks,
@@ -83,6 +82,9 @@ BODIES = [
     ('{"main":{"temp":25}', "not_json", None, None),
     ("<html><body>Bad Gateway</body></html>", "not_json", None, None),
     ("", "not_json", None, None),
+    ('{"main":{"temp":20}}<html>', "not_json", None, None),
+    ('{"main":{"temp":20}} {"main":{"temp":21}}', "not_json", None, None),
+    (' {"main":{"temp":20}}\n', None, 20.0, 0.0),
     (None, "no_body", None, None),
 ]
 
@@ -98,20 +100,6 @@ def test_weather_body_reading(spark):
     assert [tuple(r) for r in out] == [(reason, t, r) for _, reason, t, r in BODIES]
 
 
-def test_local_hour_ignores_session_zone(spark):
-    as_of = dt.datetime(2026, 7, 1, 3, 30, tzinfo=dt.timezone.utc)
-    expr = local_hour(timestamp_literal(as_of), "Asia/Kolkata")
-    before = spark.conf.get("spark.sql.session.timeZone")
-    try:
-        hours = []
-        for zone in ["UTC", "America/New_York", "Asia/Tokyo"]:
-            spark.conf.set("spark.sql.session.timeZone", zone)
-            hours.append(spark.range(1).select(expr).first()[0])
-    finally:
-        spark.conf.set("spark.sql.session.timeZone", before)
-    assert hours == [9, 9, 9]
-
-
 def test_latest_per_key_matches_brute_force_and_hashes(spark):
     import random
 

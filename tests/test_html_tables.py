@@ -1,10 +1,12 @@
-"""HTML table extraction: parser rules on small pages, and the Spark job against a brute force."""
+"""HTML table extraction: parser rules on small pages, and the Spark job on invented ones."""
 
-import os
+import datetime as dt
 
 from helpers import assert_rows_equal, data_dir
 
 from demandscore import jobs
+from demandscore.plans import population
+from demandscore.schemas import INPUTS
 from demandscore.sources.html_tables import first_table
 
 HEADER = "<tr><th>Rank</th><th>City</th><th>State</th><th>Population (2026)</th><th>Population (2016)</th></tr>"
@@ -55,32 +57,26 @@ def test_pages_without_a_table():
     assert first_table('<table class="wikitable">') == (True, [])
 
 
-def _brute_force_population_rows(pages):
-    """Valid rows by the rule, written with plain Python string methods."""
-    seen, out = set(), []
-    for page_id, html in pages:
-        if page_id in seen or html is None:
-            continue
-        seen.add(page_id)
-        _, rows = first_table(html)
-        for pos, cells in enumerate(rows[1:], start=1):
-            if len(cells) < 5:
-                continue
-            digits = cells[3].strip().replace(",", "").replace(".", "")
-            if not digits or not all("0" <= ch <= "9" for ch in digits):
-                continue
-            city = cells[1].strip().split("(")[0].strip().lower()
-            out.append((page_id, pos, city, int(digits)))
-    return out
-
-
-def test_population_rows_match_brute_force(spark):
-    for scale in ["sf0.01", "odd"]:
-        folder = data_dir(scale)
-        pages = spark.read.parquet(os.path.join(folder, "city_pages.parquet")).select("page_id", "html").collect()
-        expected = _brute_force_population_rows([(p.page_id, p.html) for p in pages])
-        actual = [tuple(r) for r in jobs.population_rows(spark, folder).collect()]
-        assert_rows_equal(actual, expected)
+# Invented pages: usable rows in every grouping, a note, a short row, spoiled figures and a page without a table.
+PAGES = {
+    1: "<tr><td>1</td><td>Alder (Old Town)</td><td>N</td><td>52,60,000</td><td>1</td></tr>"
+    "<tr><td colspan='5'>A note</td></tr>"
+    "<tr><td>2</td><td> BIRCH </td><td>S</td><td>3.199.999</td><td>1</td></tr>"
+    "<tr><td>3</td><td>Cedar</td><td>S</td><td>202,142[3]</td><td>1</td></tr>",
+    2: "<tr><th>1</th><td>Dogwood</td><td>N</td><td>70</td></tr><tr><td>2<td>Elm<td>W<td>70<td>1",
+    3: None,
+}
+POPULATION_ROWS = [(1, 1, "alder", 5_260_000), (1, 3, "birch", 3_199_999), (2, 2, "elm", 70)]
+
+
+def test_population_rows_of_invented_pages(spark):
+    at = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    html = {i: f'<table class="wikitable">{HEADER}{rows}</table>' if rows else "<p>gone</p>" for i, rows in PAGES.items()}
+    pages = [(i, "https://pages.example/list", at, 200, text) for i, text in [*html.items(), (1, html[1])]]
+    frame = spark.createDataFrame(pages, INPUTS["city_pages"])
+    assert_rows_equal([tuple(r) for r in population.population_rows(frame).collect()], POPULATION_ROWS)
+    cells = {(r.page_id, r.row_pos): r.cells for r in population.html_table_rows(frame).collect()}
+    assert cells[2, 1] == ["Dogwood", "N", "70"] and cells[1, 2] == ["A note"]
 
 
 def test_page_quality_adds_up(spark):

@@ -5,6 +5,7 @@ import tempfile
 
 import pytest
 
+from demandscore import jobs
 from demandscore.config import DemandConfig
 from demandscore.plans import model, signals
 from demandscore.plans.pipeline import DemandRun
@@ -147,34 +148,45 @@ def test_time_scores(spark):
     assert scores[9] == 8.33 and scores[3] == 0.0 and scores[6] == 1.67 and scores[18] == 6.67
 
 
-# Raw signals of ten sample cities and their expected shares: revenue,
-# transport passengers, points of interest, safety value.
-SAMPLE_SIGNALS = {
-    "delhi": (21500, 14.26, 765000, 16.94, 18000, 13.31, 45, 7.41),
-    "mumbai": (20000, 13.26, 650000, 14.40, 20330, 15.03, 50, 8.24),
-    "bengaluru": (17500, 11.60, 490000, 10.85, 20760, 15.35, 55, 9.06),
-    "hyderabad": (15500, 10.28, 440000, 9.75, 15140, 11.20, 60, 9.88),
-    "chennai": (16000, 10.61, 525000, 11.63, 13930, 10.30, 65, 10.71),
-    "kolkata": (14800, 9.81, 490000, 10.85, 11320, 8.37, 60, 9.88),
-    "agra": (10500, 6.96, 305000, 6.76, 6820, 5.04, 70, 11.53),
-    "ahmedabad": (11000, 7.29, 330000, 7.31, 9440, 6.98, 68, 11.20),
-    "surat": (14700, 9.75, 280000, 6.20, 13430, 9.93, 62, 10.21),
-    "varanasi": (9300, 6.17, 240000, 5.32, 6060, 4.48, 72, 11.86),
-}
-
-
-def test_sample_signal_scores(spark):
-    rev = spark.createDataFrame([(c, v[0] - 4000, 4000) for c, v in SAMPLE_SIGNALS.items()], "city string, revenue_delivery_apps bigint, revenue_ride_sharing bigint")
-    mov = spark.createDataFrame([(c, 1, 1, (v[2] - 150000) // 200, 100) for c, v in SAMPLE_SIGNALS.items()], INPUTS["movements"].fieldNames()[:5])
-    poi = spark.createDataFrame([(c, v[4] - 300, 200, 60, 40) for c, v in SAMPLE_SIGNALS.items()], INPUTS["poi_counts"].fieldNames()[:5])
-    # safety value v = (index - crime + 100) / 2, so index = v and crime = 100 - v.
-    saf = spark.createDataFrame([(c, v[6], 100 - v[6]) for c, v in SAMPLE_SIGNALS.items()], "city string, safety_index bigint, crime_rate bigint")
-    got = {
-        "revenue": {r.city: r.revenue_score for r in signals.revenue_score(rev).collect()},
-        "transport": {r.city: r.transport_score for r in signals.transport_score(mov).collect()},
-        "poi": {r.city: r.poi_score for r in signals.poi_score(poi).collect()},
-        "safety": {r.city: r.safety_score for r in signals.safety_score(saf).collect()},
-    }
-    for city, v in SAMPLE_SIGNALS.items():
-        assert (got["revenue"][city], got["transport"][city], got["poi"][city], got["safety"][city]) == (v[1], v[3], v[5], v[7]), city
-    assert round(sum(got["safety"].values()), 2) == 99.98
+def test_safety_does_not_need_index_and_crime_to_total_100(spark):
+    """Invented cities: (index - crime + 100) / 2 is 60, 90, 30 and 20."""
+    rows = [("fir", 70, 50), ("gum", 90, 10), ("hazel", 10, 50), ("ivy", 0, 60)]
+    df = spark.createDataFrame(rows, "city string, safety_index bigint, crime_rate bigint")
+    assert {r.city: r.safety_score for r in signals.safety_score(df).collect()} == {"fir": 30.0, "gum": 45.0, "hazel": 15.0, "ivy": 10.0}
+
+
+def test_hour_when_other_clocks_go_back():
+    night = dt.datetime(2026, 11, 1, 6, 30, tzinfo=dt.timezone.utc)
+    assert model.hour_of(night, "Asia/Kolkata") == 12
+    assert model.hour_of("2026-07-01T03:30:00", "Asia/Kolkata") == 9
+    assert model.hour_of(None, "UTC") in {dt.datetime.now(dt.timezone.utc).hour, (dt.datetime.now(dt.timezone.utc).hour - 1) % 24}
+
+
+def test_demand_by_hour_agrees_with_single_hours(spark, invented_dir):
+    rows = {(r.city, r.hour): r.expected_demand for r in jobs.demand_by_hour(spark, invented_dir).collect()}
+    assert len(rows) == 4 * 24
+    for hour, expected in zip((9, 3), EXPECTED_DEMAND.values()):
+        assert {c: rows[c, hour] for c in expected} == pytest.approx({c: demand for c, (demand, _) in expected.items()})
+
+
+def test_all_known_cities_are_scored_and_ranked(spark, invented_dir):
+    scores = {r.city: r for r in jobs.scorecard_all_cities(spark, invented_dir).collect()}
+    assert set(scores) == {"alder", "birch", "cedar", "dogwood", "elm"}
+    assert scores["elm"].poi_score == 0.0 and scores["alder"].poi_score == 50.0
+    demand = {r.city: r.expected_demand for r in jobs.demand_all_cities(spark, invented_dir).collect()}
+    assert demand == {c: r.expected_demand for c, r in scores.items()}
+    shares = {r.city: r[1] for r in jobs.contribution_all_cities(spark, invented_dir).collect()}
+    assert shares == pytest.approx({c: 100 * d / sum(demand.values()) for c, d in demand.items()}, abs=0.006)
+    top = [r.city for r in jobs.top_demand_cities(spark, invented_dir, k=2).collect()]
+    assert top == sorted(demand, key=lambda c: (-demand[c], c))[:2]
+
+
+def test_profile_addresses_and_coverage_of_invented_cities(spark, invented_dir):
+    profile = {r.city: r for r in jobs.city_profile_all(spark, invented_dir).collect()}
+    assert set(profile) == {"alder", "birch", "cedar", "dogwood", "elm"}
+    coverage = {r.city: r.asDict() for r in jobs.signal_coverage(spark, invented_dir).collect()}
+    assert set(coverage) == set(profile)
+    addresses = " ".join(str(tuple(r)) for r in jobs.weather_request_urls(spark, invented_dir).collect()).lower()
+    assert all(f"q={city}&" in addresses for city in ("alder", "birch", "cedar", "dogwood"))
+    counts = {tuple(r)[0]: tuple(r)[1:] for r in jobs.approx_distinct_cities(spark, invented_dir).collect()}
+    assert sorted(counts["movements"]) == [4, 4]

@@ -5,7 +5,8 @@ import re
 from helpers import data_dir
 
 from demandscore import jobs
-from demandscore.plans import model, signals
+from demandscore.config import DEFAULT_CONFIG
+from demandscore.plans import all_cities, model, population, quality, signals
 from demandscore.sources.tables import read_input
 
 
@@ -61,5 +62,9 @@ def test_shortlist_matrix_broadcasts_only_the_bounded_spine(spark):
 
 
 def test_all_city_matrix_is_one_keyed_aggregate(spark):
-    plan = _plan(jobs.demand_all_cities(spark, data_dir("sf0.01")))
+    folder = data_dir("sf0.01")
+    tables = {name: read_input(spark, folder, name) for name in quality.SIGNAL_TABLES}
+    pages = population.population_rows(read_input(spark, folder, "city_pages"))
+    spine = all_cities.known_city_keys(tables)
+    plan = _plan(all_cities.all_city_matrix(tables, pages, read_input(spark, folder, "weather_responses"), DEFAULT_CONFIG, spine))
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan

@@ -6,11 +6,12 @@ import os
 import tempfile
 
 import pytest
-from helpers import assert_rows_equal
+from helpers import assert_rows_equal, data_dir
 
+from demandscore import jobs
 from demandscore.plans import upserts
 from demandscore.schemas import POI, TOURISM
-from demandscore.sources.catalog import merge_into_table, overwrite_table, reset_table
+from demandscore.sources.catalog import merge_into_table, overwrite_table
 from demandscore.sources.files import read_single_csv, write_single_csv
 from demandscore.sources.tables import SchemaMismatch, read_csv, read_input, read_parquet
 
@@ -93,12 +94,31 @@ CURRENT = {("agra", 3.0, T(2026, 2, 1)), ("delhi", 4.0, T(2026, 2, 1)), ("agra\t
 def test_merges_are_order_free_and_idempotent(spark, order):
     name = "tourism_merge_test"
     schema = TOURISM
-    reset_table(spark, name, upserts.tourism_batch(spark.createDataFrame([], schema)))
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
     for i in [*order, order[0]]:
         upserts.merge_tourism(spark, name, spark.createDataFrame(LOADS[i], schema))
     assert {tuple(r) for r in spark.table(name).collect()} == CURRENT
 
 
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
+def test_upsert_jobs_keep_earlier_loads(spark, order):
+    """Two folders of invented loads, merged into one table by the jobs."""
+    table = f"tourism_jobs_{order[0]}"
+    for i in order:
+        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        rows = [[("Agra", 2.0, T(2026, 1, 1))], [("Delhi", 5.0, T(2026, 1, 1)), ("agra", 1.0, T(2025, 1, 1))]][i]
+        spark.createDataFrame(rows, TOURISM).write.parquet(f"{folder}/tourism_cities.parquet")
+        current = jobs.tourism_upsert(spark, folder, table)
+    assert {(r.city, r.tourists_count_cr) for r in current.collect()} == {("agra", 2.0), ("delhi", 5.0)}
+
+
+def test_validation_passes_on_what_it_does_not_reject(spark):
+    folder = data_dir("odd")
+    rejected = jobs.signal_validation(spark, folder).groupBy("table_name").count().collect()
+    for name, n in map(tuple, rejected):
+        assert spark.table(f"{name}_valid").count() + n == spark.read.parquet(f"{folder}/{name}.parquet").count()
+
+
 def test_merge_into_new_table(spark):
     name = "fresh_merge_test"
     spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -38,7 +38,7 @@ ARRIVALS = [
         (6, "agra", T0 + 3 * H, T0 + 3 * H, 401, '{"cod":401}'),
     ],
     [
-        (7, "agra", T0 + 2 * H, T0 + 30 * H, 200, _body(40)),
+        (7, "agra", T0 + 2 * H, T0 + 500 * H, 200, _body(40)),
         (2, "delhi", T0 + H, T0 + H, 200, _body(31, 3)),
         (8, "delhi", T0 + 5 * H, T0 + 5 * H, 200, _body(20.0, 12)),
     ],
@@ -69,7 +69,7 @@ def test_stream_with_restart_equals_batch(spark, kind):
     start = {
         "marks": lambda: ws.start_marks_stream(_stream(spark, landing), out, checkpoint),
         "latest": lambda: ws.start_latest_stream(_stream(spark, landing), out, checkpoint),
-        "windows": lambda: ws.start_window_counts_stream(_stream(spark, landing), out, checkpoint),
+        "windows": lambda: ws.start_marks_stream(_stream(spark, landing), out, checkpoint),
     }[kind]
     _land(spark, landing, [(0, ARRIVALS[0]), (1, ARRIVALS[1])])
     start().awaitTermination()
@@ -79,13 +79,13 @@ def test_stream_with_restart_equals_batch(spark, kind):
     start().awaitTermination()
 
     if kind == "marks":
-        got = spark.read.parquet(out).select(*ws.MARK_OUTPUT)
+        got = ws.stored_marks(spark, out).select(*ws.MARK_OUTPUT)
         want = weather.weather_marks(_all_rows(spark)).select(*ws.MARK_OUTPUT)
     elif kind == "latest":
         got = ws.VersionedFolder(spark, out).read().select(*ws.LATEST_OUTPUT)
         want = weather.weather_latest_per_city(_all_rows(spark))
     else:
-        got = ws.VersionedFolder(spark, out).read().select(*ws.WINDOW_OUTPUT)
+        got = ws.window_counts(ws.stored_marks(spark, out))
         want = spark.createDataFrame(
             [
                 (T0, 50, 1, 0),
@@ -100,5 +100,5 @@ def test_stream_with_restart_equals_batch(spark, kind):
     assert_rows_equal([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
     if kind == "latest":
         latest = {r.city: r.response_id for r in got.collect()}
-        # Response 7 (requested 02:00, arrived a day late) must not replace response 4 (03:00).
+        # Response 7 (requested 02:00, arrived twenty days late) must not replace response 4 (03:00).
         assert latest == {"agra": 4, "delhi": 8}
