@@ -175,25 +175,27 @@ def _paths(threshold: float) -> list[Column]:
 def tree_nodes(members: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
     """(node, id) for every node small enough to compare, of all trees.
 
-    members holds (id, tokens). A node that stays large through all levels is
-    dealt into blocks that share one document, and dealt anew in every tree.
+    members holds (id, tokens). A node that keeps as much of the one above it as
+    near copies would, or stays large through all levels, is dealt into blocks
+    that share one document, and dealt anew in every tree.
     """
     first = F.posexplode(F.slice("tokens", 1, TREES)).alias("tree", "token")
-    level = members.select("id", first).select("id", F.xxhash64("tree", "token").alias("node"))
+    level = members.select("id", first).select("id", F.xxhash64("tree", "token").alias("node"), F.lit(None).cast("long").alias("parent_size"))
     leaves = []
     for depth in range(LEVELS + 1):
-        sizes = level.groupBy("node").agg(F.count("*").alias("size"), F.min("id").alias("least")).where("size > 1")
-        sized = scratch.keep(level.join(sizes, "node"))
+        sizes = level.groupBy("node").agg(F.count("*").alias("size"), F.min("id").alias("least"), F.max("parent_size").alias("parent_size"))
+        sized = scratch.keep(level.drop("parent_size").join(sizes.where("size > 1"), "node"))
         leaves.append(sized.where(F.col("size") <= NODE_LIMIT).select("node", "id"))
         large = sized.where(F.col("size") > NODE_LIMIT)
+        settled = F.coalesce(F.col("size") >= F.col("parent_size") * threshold**2, F.lit(False)) | F.lit(depth == LEVELS)
+        leaves.append(_blocks(large.where(settled), "least").select("node", "id"))
+        large = large.where(~settled)
         if large.isEmpty():
             break
-        if depth == LEVELS:
-            leaves.append(_blocks(large, "least").select("node", "id"))
-            break
         paths = F.explode(F.array_compact(F.array(*_paths(threshold)))).alias("path")
-        children = large.select("id", "node", paths).join(members, "id")
-        level = children.select("id", F.xxhash64("node", "path", F.expr("tokens[path.p]"), F.expr("tokens[path.q]")).alias("node"))
+        children = large.select("id", "node", F.col("size").alias("parent_size"), paths).join(members, "id")
+        child = F.xxhash64("node", "path", F.expr("tokens[path.p]"), F.expr("tokens[path.q]")).alias("node")
+        level = children.select("id", child, "parent_size")
     nodes = leaves[0]
     for more in leaves[1:]:
         nodes = nodes.union(more)
