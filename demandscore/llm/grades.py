@@ -23,6 +23,7 @@ SAMPLE_TEXTS = 3_000
 FEATURES = 1 << 14
 ENDING_BYTES = 3
 ROUNDS = 300
+PART_VALUES = 1 << 18
 # poor; sound but toxic; sound and clean
 GRADES = 3
 KEEP_FROM_GRADE = 1
@@ -70,19 +71,26 @@ class OrdinalModel:
 
 
 def fit_ordinal(features: np.ndarray, shares: np.ndarray, row: np.ndarray, grade: np.ndarray, grades: int) -> OrdinalModel:
-    """Fit to rows given as sparse (row, feature, share); the likelihood has one slope for all grades."""
+    """Fit to rows given as sparse (row, feature, share); the likelihood has one slope for all grades.
+
+    The sparse values are summed in parts, so that no second copy of them all is made.
+    """
+    parts = [slice(at, at + PART_VALUES) for at in range(0, len(features), PART_VALUES)]
     weights, thresholds = np.zeros(FEATURES), np.arange(1.0, grades) - grades / 2
     # Rare features learn as fast as common ones.
-    scale = 1 / np.sqrt(np.bincount(features, shares**2, FEATURES) / len(grade) + 1e-6)
+    squares = sum(np.bincount(features[p], shares[p] ** 2, FEATURES) for p in parts)
+    scale = 1 / np.sqrt(squares / len(grade) + 1e-6)
     mean = np.zeros(FEATURES + grades - 1)
     square = np.zeros(FEATURES + grades - 1)
     every = np.arange(len(grade))
     for step in range(1, ROUNDS + 1):
-        worth = np.bincount(row, shares * (weights * scale)[features], len(grade))
+        scaled = weights * scale
+        worth = np.zeros(len(grade)) + sum(np.bincount(row[p], shares[p] * scaled[features[p]], len(grade)) for p in parts)
         below = np.concatenate([np.zeros((len(grade), 1)), 1 / (1 + np.exp(worth[:, None] - thresholds)), np.ones((len(grade), 1))], axis=1)
         low, high = below[every, grade], below[every, grade + 1]
         chance = np.maximum(high - low, 1e-9)
-        slope = np.bincount(features, shares * (1 - low - high)[row], FEATURES) * scale / len(grade) + 1e-4 * weights
+        wrong = 1 - low - high
+        slope = sum(np.bincount(features[p], shares[p] * wrong[row[p]], FEATURES) for p in parts) * scale / len(grade) + 1e-4 * weights
         ends = np.zeros(grades + 1)
         np.add.at(ends, grade, low * (1 - low) / chance)
         np.add.at(ends, grade + 1, -high * (1 - high) / chance)
@@ -128,8 +136,9 @@ def grade_documents(
     if rows.empty:
         missing = F.lit(None).cast("double")
         return texts.select("doc_id", missing.alias("expected_grade"), missing.alias("chance"), F.lit(True).alias("kept"))
-    row = np.repeat(np.arange(len(rows)), rows["features"].map(len))
-    model = fit_ordinal(np.concatenate([*rows["features"]]), np.concatenate([*rows["shares"]]), row, rows["label"].to_numpy(), grades)
+    row = np.repeat(np.arange(len(rows), dtype=np.int32), rows["features"].map(len))
+    features, shares = (np.concatenate([*rows.pop(name)]) for name in ("features", "shares"))
+    model = fit_ordinal(features, shares, row, rows["label"].to_numpy(), grades)
     graded = texts.mapInArrow(_grade(model, from_grade), "doc_id long, expected_grade double, chance double")
     return graded.withColumn("kept", F.col("chance") >= MIN_CHANCE)
 
