@@ -15,7 +15,6 @@ from demandscore.functions import (
     percent_encode,
     rain_marks,
     temperature_marks,
-    timestamp_literal,
 )
 from demandscore.functions import weather_json as wj
 
