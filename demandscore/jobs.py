@@ -11,6 +11,7 @@ moment of scoring, k, templates) default to the values in
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from demandscore.plans import all_cities, model, population, quality, shortlist,
 from demandscore.plans.pipeline import DemandRun
 from demandscore.schemas import INPUTS, SIGNAL_TABLES
 from demandscore.session import output_path
-from demandscore.sources.catalog import overwrite_table, table_of
+from demandscore.sources.catalog import append_to_table, overwrite_table, table_exists, table_of
 from demandscore.sources.fetch import Fetcher, http_fetcher
 from demandscore.sources.files import read_single_csv, write_single_csv
 from demandscore.sources.tables import read_input
@@ -127,6 +128,21 @@ def population_latest(spark: SparkSession, data_dir: str, table: str | None = No
     return upserts.merge_population(spark, table or table_of("population_current", data_dir), rows)
 
 
+def city_pages_fetch(
+    spark: SparkSession,
+    urls: Sequence[str],
+    fetcher: Fetcher | None = None,
+    headers: Mapping[str, str] | None = None,
+    partitions: int = 1,
+    min_interval_s: float = 1.0,
+    table: str = "city_pages_fetched",
+) -> DataFrame:
+    """Fetch list pages, with ``headers`` on each request, and add them to ``table`` as stored pages."""
+    pages = spark.createDataFrame([(url,) for url in urls], "url string")
+    fetched = population.fetch_pages(pages, fetcher or http_fetcher(headers=headers), partitions, min_interval_s)
+    return append_to_table(fetched, table)
+
+
 # --- tourism --------------------------------------------------------------------------
 
 
@@ -201,33 +217,41 @@ def weather_fetch(
     api_key: str | None = None,
     partitions: int = 1,
     min_interval_s: float = 1.0,
-    table: str = "weather_fetched",
+    cities: DataFrame | None = None,
+    table: str | None = None,
 ) -> DataFrame:
     """Fetch current weather for each shortlisted city and store every response.
 
-    Without ``fetcher`` the live service of the configured template is called
-    with ``api_key``. At most ``partitions / min_interval_s`` requests per
-    second are sent. The responses are written to table ``table`` before they
-    are returned, so reading them again repeats no request.
+    To restart a stopped fetch, pass what ``weather_fetch_pending`` lists as
+    ``cities``: only these are asked. Without ``fetcher`` the live service of
+    the configured template is called with ``api_key``. At most
+    ``partitions / min_interval_s`` requests per second are sent. The responses
+    are added to ``table``, next to those of earlier fetches, before they are
+    returned, so reading them again repeats no request.
     """
-    run = DemandRun(spark, data_dir)
     fetched = weather.weather_fetch(
-        run.shortlist,
-        run.cfg.url_template,
+        DemandRun(spark, data_dir).shortlist if cities is None else cities,
+        DEFAULT_CONFIG.url_template,
         fetcher or http_fetcher(api_key),
         partitions,
         min_interval_s,
         secret=api_key,
     )
-    return overwrite_table(fetched, table)
+    return append_to_table(fetched, table or table_of("weather_fetched", data_dir))
 
 
 def weather_fetch_pending(
-    spark: SparkSession, data_dir: str, run_start: dt.datetime = DEFAULT_FETCH_RUN_START
+    spark: SparkSession, data_dir: str, run_start: dt.datetime = DEFAULT_FETCH_RUN_START, table: str | None = None
 ) -> DataFrame:
-    """Shortlisted cities still without a usable response requested since ``run_start``."""
+    """Shortlisted cities still without a usable response requested since ``run_start``.
+
+    Responses that ``weather_fetch`` added to ``table`` count like those among the inputs.
+    """
     run = DemandRun(spark, data_dir)
-    return weather.weather_fetch_pending(run.shortlist, run.raw("weather_responses"), run_start, run.cfg)
+    responses = run.raw("weather_responses")
+    if table and table_exists(spark, table):
+        responses = responses.unionByName(spark.table(table).select(*responses.columns))
+    return weather.weather_fetch_pending(run.shortlist, responses, run_start, run.cfg)
 
 
 def weather_current_merge(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:

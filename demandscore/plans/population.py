@@ -15,9 +15,26 @@ from demandscore.functions.keys import city_key
 from demandscore.functions.text import clean_label, is_grouped_int, parse_grouped_int
 from demandscore.operators.keyed import best_per_key, drop_copies
 from demandscore.operators.partitioning import spread
+from demandscore.sources.fetch import Fetcher, fetch_by_key
 from demandscore.sources.html_tables import parse_first_tables
 
 
+def fetch_pages(urls: DataFrame, fetcher: Fetcher, partitions: int = 1, min_interval_s: float = 1.0) -> DataFrame:
+    """Request each distinct ``url`` once, throttled; rows in the layout of stored pages.
+
+    A call that failed leaves a row without status and HTML. Write the result
+    before reading it twice, or the pages are requested again.
+    """
+    fetched = fetch_by_key(urls.select(F.col("url").alias("page"), "url"), "page", "url", fetcher, partitions, min_interval_s)
+    return fetched.select(
+        F.xxhash64("url", "requested_at").alias("page_id"),
+        "url",
+        F.coalesce("received_at", "requested_at").alias("fetched_at"),
+        "http_status",
+        F.col("body").alias("html"),
+    )
+
+
 def parsed_pages(city_pages: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every fetch with ``has_table`` and the table's data rows (header skipped)."""
     pages = spread(city_pages.select("page_id", "url", "fetched_at", "http_status", "html"))

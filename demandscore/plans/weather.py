@@ -17,7 +17,7 @@ from demandscore.functions import weather_json as wj
 from demandscore.functions.bands import rain_marks, temperature_marks
 from demandscore.functions.keys import city_key
 from demandscore.functions.text import fill_template
-from demandscore.functions.timefns import micros_between, utc_day
+from demandscore.functions.timefns import micros_between, timestamp_literal, utc_day
 from demandscore.operators.keyed import drop_copies, packed_order, restrict_to_keys
 from demandscore.operators.partitioning import spread
 from demandscore.operators.tables import exclude_keys
@@ -200,13 +200,15 @@ def weather_fetch(
 def weather_fetch_pending(
     shortlist: DataFrame, weather_responses: DataFrame, run_start: dt.datetime, cfg: DemandConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """(rank, city) of shortlisted cities with no usable response requested since ``run_start``."""
-    from demandscore.functions.timefns import timestamp_literal
+    """(rank, city) of shortlisted cities with no usable response requested since ``run_start``.
 
+    Responses are cut to the run and the shortlist before any body is parsed.
+    """
     spine = shortlist.select("rank", "city", city_key("city").alias("key"))
-    obs = weather_observations(weather_responses).where(F.col("requested_at") >= timestamp_literal(run_start))
-    done = restrict_to_keys(obs.select(city_key("city").alias("key")), "key", spine, "key", cfg.shortlist_size)
-    return spine.join(done.distinct(), "key", "left_anti").select("rank", "city")
+    recent = weather_responses.where(F.col("requested_at") >= timestamp_literal(run_start))
+    wanted = restrict_to_keys(recent, city_key("city"), spine, "key", cfg.shortlist_size)
+    done = weather_observations(wanted).select(city_key("city").alias("key")).distinct()
+    return spine.join(done, "key", "left_anti").select("rank", "city")
 
 
 # DuckDB reference SQL. A response is usable when the body is a JSON object

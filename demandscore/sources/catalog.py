@@ -13,6 +13,7 @@ from collections.abc import Callable
 from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from demandscore.session import output_path, run_id
 
@@ -32,6 +33,18 @@ def overwrite_table(df: DataFrame, name: str, fmt: str = "parquet", location: st
     return spark.table(name)
 
 
+def append_to_table(df: DataFrame, name: str, fmt: str = "parquet", location: str | None = None) -> DataFrame:
+    """Add the rows of ``df`` to table ``name``, made if absent; returns the added rows as stored.
+
+    Every load is a partition of its own (column ``load``), so earlier loads are never rewritten.
+    """
+    spark = df.sparkSession
+    load = run_id()
+    writer = df.withColumn("load", F.lit(load)).write.format(fmt).mode("append").partitionBy("load")
+    writer.option("path", location or output_path(spark, "tables", name)).saveAsTable(name)
+    return spark.table(name).where(F.col("load") == load).drop("load")
+
+
 def merge_into_table(
     spark: SparkSession,
     name: str,

@@ -22,7 +22,7 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -45,8 +45,13 @@ RESULT_FIELDS = [
 ]
 
 
-def http_fetcher(api_key: str | None = None, key_param: str = "appid", timeout_s: float = 10.0) -> Fetcher:
-    """A fetcher using urllib; ``api_key`` is appended as ``key_param`` per call."""
+def http_fetcher(
+    api_key: str | None = None,
+    key_param: str = "appid",
+    timeout_s: float = 10.0,
+    headers: Mapping[str, str] | None = None,
+) -> Fetcher:
+    """A fetcher using urllib; ``api_key`` is appended as ``key_param`` per call, ``headers`` are sent along."""
 
     def fetch(url: str) -> tuple[int | None, str | None]:
         full = url
@@ -54,7 +59,8 @@ def http_fetcher(api_key: str | None = None, key_param: str = "appid", timeout_s
             sep = "&" if urllib.parse.urlsplit(url).query else "?"
             full = f"{url}{sep}{urllib.parse.urlencode({key_param: api_key})}"
         try:
-            with urllib.request.urlopen(full, timeout=timeout_s) as resp:
+            request = urllib.request.Request(full, headers=dict(headers or {}))
+            with urllib.request.urlopen(request, timeout=timeout_s) as resp:
                 return resp.status, resp.read().decode("utf-8", errors="replace")
         except urllib.error.HTTPError as err:
             return err.code, err.read().decode("utf-8", errors="replace")

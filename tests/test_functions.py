@@ -84,6 +84,7 @@ BODIES = [
     ('{"main":{"temp":20}}<html>', "not_json", None, None),
     ('{"main":{"temp":20}} {"main":{"temp":21}}', "not_json", None, None),
     (' {"main":{"temp":20}}\n', None, 20.0, 0.0),
+    ('{"main":{"temp":20,"temp":21},"cod":1,"cod":2}', None, 21.0, 0.0),
     (None, "no_body", None, None),
 ]
 

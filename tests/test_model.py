@@ -182,10 +182,14 @@ def test_all_known_cities_are_scored_and_ranked(spark, invented_dir):
 
 
 def test_profile_addresses_and_coverage_of_invented_cities(spark, invented_dir):
-    profile = {r.city: r for r in jobs.city_profile_all(spark, invented_dir).collect()}
-    assert set(profile) == {"alder", "birch", "cedar", "dogwood", "elm"}
-    coverage = {r.city: r.asDict() for r in jobs.signal_coverage(spark, invented_dir).collect()}
-    assert set(coverage) == set(profile)
+    profile = {tuple(r) for r in jobs.city_profile_all(spark, invented_dir).collect()}
+    assert profile == {("alder", 4.0, 52), ("birch", 1.0, 31), ("cedar", 9.0, 15), ("dogwood", 1.0, 12), ("elm", 1.0, 15)}
+    coverage = {r.city: "".join("x" if has else "-" for has in r[1:]) for r in jobs.signal_coverage(spark, invented_dir).collect()}
+    # tourism, movements, points of interest, revenue, safety, population, weather
+    assert coverage == {"alder": "xxxxxxx", "birch": "-xxxxxx", "cedar": "xxxxx-x", "dogwood": "--xxxx-", "elm": "-x-----"}
+    totals = {r.score: tuple(r)[1:] for r in jobs.share_totals_check(spark, invented_dir).collect()}
+    assert totals["poi"] == (4, 0, 100.0) and totals["time"][0] == 24 and len(totals) == 7
+    assert all(abs(total - 100) <= 0.005 * (rows - empty) + 1e-9 for rows, empty, total in totals.values())
     addresses = " ".join(str(tuple(r)) for r in jobs.weather_request_urls(spark, invented_dir).collect()).lower()
     assert all(f"q={city}&" in addresses for city in ("alder", "birch", "cedar", "dogwood"))
     counts = {tuple(r)[0]: tuple(r)[1:] for r in jobs.approx_distinct_cities(spark, invented_dir).collect()}

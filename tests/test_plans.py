@@ -28,6 +28,12 @@ def test_weather_bodies_are_parsed_once(spark):
     assert "MapInPandas" not in plan and "Python" not in plan
 
 
+def test_pending_check_cuts_to_the_shortlist_before_parsing(spark):
+    plan = _plan(jobs.weather_fetch_pending(spark, data_dir("sf0.01")))
+    # A plan prints its last step first.
+    assert 0 < plan.index("parseJson") < plan.index("LeftSemi"), plan
+
+
 def test_copies_are_removed_by_a_hash_aggregate_without_bodies(spark):
     for job in [jobs.weather_rejects, jobs.weather_observations, jobs.html_table_rows, jobs.population_rows]:
         plan = _plan(job(spark, data_dir("sf0.01")))
