@@ -30,7 +30,9 @@ from demandscore.llm.words import SPACES, byte_values, mix, shingle_sets, whole_
 TREES = 14
 TOKENS = 64
 TOKENS_SCHEMA = "doc_id long, n_shingles long, digest_a long, digest_b long, tokens array<int>"
-# Levels below the first; nodes still large then hold near copies of one text.
+# Tokens after those of the trees that tell how alike the documents of a node are.
+PROBES = 16
+# Levels below the first; nodes still large then are taken for near copies of one text.
 LEVELS = 2
 NODE_LIMIT = 1000
 # Token agreement of a pair at threshold t falls below t - 0.17 with a chance
@@ -172,30 +174,47 @@ def _paths(threshold: float) -> list[Column]:
     return [F.when(draw(i, below=1000) < 1000 * (children - i), place) for i, place in enumerate(places)]
 
 
+def _signs() -> Column:
+    """One bit from each probed token, packed into a number."""
+    bits = [F.shiftleft(F.element_at("tokens", TREES + i + 1).bitwiseAND(1), i) for i in range(PROBES)]
+    return sum(bits[1:], bits[0]).alias("signs")
+
+
+def _likeness() -> Column:
+    """The mean token agreement of all pairs of documents in a group, from their signs.
+
+    Bits of equal tokens are equal and those of others are equal half the time,
+    so a mean of +1 and -1 over the group, squared, is the share of equal pairs.
+    """
+    means = [F.avg(F.shiftright("signs", i).bitwiseAND(1) * 2 - 1) for i in range(PROBES)]
+    return sum((m * m for m in means[1:]), means[0] * means[0]) / PROBES
+
+
 def tree_nodes(members: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
     """(node, id) for every node small enough to compare, of all trees.
 
-    members holds (id, tokens). A node that keeps as much of the one above it as
-    near copies would, or stays large through all levels, is dealt into blocks
-    that share one document, and dealt anew in every tree.
+    members holds (id, tokens). A large node whose documents agree on average as
+    much as linked ones do holds near copies, which no path would part. It is
+    dealt into blocks that share one document, and dealt anew in every tree; so
+    is a node that stays large through all levels.
     """
     first = F.posexplode(F.slice("tokens", 1, TREES)).alias("tree", "token")
-    level = members.select("id", first).select("id", F.xxhash64("tree", "token").alias("node"), F.lit(None).cast("long").alias("parent_size"))
+    level = members.select("id", _signs(), first).select("id", "signs", F.xxhash64("tree", "token").alias("node"))
     leaves = []
     for depth in range(LEVELS + 1):
-        sizes = level.groupBy("node").agg(F.count("*").alias("size"), F.min("id").alias("least"), F.max("parent_size").alias("parent_size"))
-        sized = scratch.keep(level.drop("parent_size").join(sizes.where("size > 1"), "node"))
+        sizes = level.groupBy("node").agg(F.count("*").alias("size"), F.min("id").alias("least"), _likeness().alias("likeness"))
+        sized = scratch.keep(level.drop("signs").join(sizes.where("size > 1"), "node"))
         leaves.append(sized.where(F.col("size") <= NODE_LIMIT).select("node", "id"))
         large = sized.where(F.col("size") > NODE_LIMIT)
-        settled = F.coalesce(F.col("size") >= F.col("parent_size") * threshold**2, F.lit(False)) | F.lit(depth == LEVELS)
+        settled = (F.col("likeness") >= threshold - SLACK) | F.lit(depth == LEVELS)
         leaves.append(_blocks(large.where(settled), "least").select("node", "id"))
         large = large.where(~settled)
         if large.isEmpty():
             break
         paths = F.explode(F.array_compact(F.array(*_paths(threshold)))).alias("path")
-        children = large.select("id", "node", F.col("size").alias("parent_size"), paths).join(members, "id")
+        children = large.select("id", "node", paths).join(members, "id")
         child = F.xxhash64("node", "path", F.expr("tokens[path.p]"), F.expr("tokens[path.q]")).alias("node")
-        level = children.select("id", child, "parent_size")
+        level = children.select("id", _signs(), child)
     nodes = leaves[0]
     for more in leaves[1:]:
         nodes = nodes.union(more)
