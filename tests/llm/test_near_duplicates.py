@@ -67,3 +67,11 @@ def test_components_of_a_long_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 260)] + [(5, 5), (None, 1)]
     found = components(spark.createDataFrame(edges, "a long, b long"), Scratch(spark)).collect()
     assert dict(map(tuple, found)) == {i: 100 for i in range(100, 161)} | {i: 7 for i in [7, *range(200, 260)]}
+
+
+def test_likeness_tells_near_copies_from_other_texts(spark):
+    texts = {True: [text for _, text in near_copies(300)[:300]], False: [f"{i} {i + 1} {i + 2} {i + 3}" for i in range(0, 3000, 10)]}
+    docs = spark.createDataFrame([(i, text) for same in texts.values() for i, text in enumerate(same)], "doc_id long, text string")
+    prints = docs.mapInArrow(nd.tokens_of(3), nd.TOKENS_SCHEMA).select(nd._signs(), (nd.F.col("n_shingles") > 2).alias("alike"))
+    found = dict(map(tuple, prints.groupBy("alike").agg(nd._likeness()).collect()))
+    assert found[True] > 0.85 and found[False] < 0.1
