@@ -44,6 +44,19 @@ def test_statistics_equal_a_plain_count_and_junk_is_rejected(spark):
     assert not any(rows[i].kept for i in range(len(texts) - 3, len(texts)))
 
 
+def test_symbols_are_rejected_and_rare_sound_texts_kept(spark):
+    """A few sound texts repeat words, and would be odder than the junk to a forest that knew no labels."""
+    draw = random.Random(8)
+    texts = [sentence(draw, 80) for _ in range(1000)]
+    for i in range(0, 1000, 100):
+        texts[i] = " ".join(word if k % 4 else f"{word} {word}" for k, word in enumerate(texts[i].split()))
+    texts += [" ".join(word + "#" * (k % 2) for k, word in enumerate(sentence(draw, 80).split())) for _ in range(100)]
+    labels = spark.createDataFrame([(i, int(i < 1000)) for i in range(0, 1100, 2)], "doc_id long, quality int")
+    kept = {r.doc_id: r.kept for r in quality_rules.quality_rules(frame(spark, texts), labels).collect()}
+    assert np.mean([kept[i] for i in range(1000)]) > 0.99
+    assert not any(kept[i] for i in range(1000, 1100))
+
+
 def test_edited_passages_are_found_and_others_are_not(spark):
     draw = random.Random(3)
     items = [sentence(draw, n) for n in (12, 20, 35, 60, 90)]
