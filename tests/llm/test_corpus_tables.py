@@ -93,6 +93,26 @@ def test_licences_come_from_headers_or_the_nearest_directory(spark):
     assert licences.scan_licences(docs.limit(0)).count() == 0
 
 
+def test_usual_licence_texts_and_wrapped_headers_are_found(spark):
+    grant = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\nin the Software without restriction, including without limitation the rights\nto use, copy, modify, merge, publish, distribute, sublicense, and/or sell\ncopies of the Software, and to permit persons to whom the Software is\nfurnished to do so, subject to the following conditions:"
+    gnu = "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version.\nimport os"
+    bsd = licences.BSD_CONDITIONS.replace(", ", ",\n * ")
+    files = {
+        f"Copyright (c) 2020 A. Name\n\n{grant}\n\nThe above copyright notice": "MIT",
+        "MIT License\n\nCopyright (c) 2020 A. Name": "MIT",
+        gnu.format(3): "GPL-3.0",
+        gnu.format(2): "GPL-2.0",
+        "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nEveryone is permitted to copy": "GPL-3.0",
+        f"/* {bsd}\n * {licences.BSD_NAMES}\n * {licences.BSD_DISCLAIMER} */": "BSD-3-Clause",
+        f"/* {bsd}\n * {licences.BSD_DISCLAIMER} */": "BSD-2-Clause",
+        "// SPDX-License-Identifier: MIT\nint x;": "MIT",
+        "/* SPDX-License-Identifier: ISC OR Apache-2.0 */": "ISC OR Apache-2.0",
+        "Permission is hereby asked to use the garden": None,
+    }
+    docs = spark.createDataFrame([(i, f"{i}/LICENSE", text) for i, text in enumerate(files)], "doc_id long, path string, text string")
+    assert [r.licence for r in licences.scan_licences(docs).orderBy("doc_id").collect()] == [*files.values()]
+
+
 def test_events_fold_into_the_messages_left_standing(spark):
     """The chats are made up for the test."""
     log = [
