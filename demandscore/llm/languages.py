@@ -19,7 +19,7 @@ from demandscore.llm.samples import held_out
 from demandscore.llm.scratch import read_table
 from demandscore.llm.words import pieces
 
-# Sample of each language: at most SAMPLE_TEXTS whole texts of MAX_CHARS at most.
+# Sample of each language: passages of MAX_CHARS at most from SAMPLE_TEXTS texts at most.
 SAMPLE_TEXTS = 48
 MAX_CHARS = 4_000
 # Long texts are parsed in parts of this many bytes, all at once.
@@ -139,13 +139,16 @@ def _identify(parsers: Parsers):
 
 
 def sample_texts(docs: DataFrame) -> dict[str, list[str]]:
-    """Up to SAMPLE_TEXTS texts of each language of (doc_id, text, lang).
+    """Passages from up to SAMPLE_TEXTS texts of each language of (doc_id, text, lang).
 
     Each of as many buckets gives the text of least hash, so that no language's
-    documents meet in one task.
+    documents meet in one task. Of a long text a passage is taken that begins
+    anywhere, since its first page may be in another language.
     """
-    fit = docs.where("lang IS NOT NULL AND text IS NOT NULL").where(F.length("text") <= MAX_CHARS)
-    hashed = fit.select("lang", "text", F.xxhash64("text").alias("hash"))
+    fit = docs.where("lang IS NOT NULL AND text IS NOT NULL")
+    starts = F.greatest(F.length("text") - MAX_CHARS, F.lit(0)) + 1
+    begin = (F.pmod(F.xxhash64("text", F.lit(1)), starts) + 1).cast("int")
+    hashed = fit.select("lang", F.substring("text", begin, F.lit(MAX_CHARS)).alias("text"), F.xxhash64("text").alias("hash"))
     chosen = hashed.groupBy("lang", F.pmod("hash", F.lit(SAMPLE_TEXTS)).alias("bucket")).agg(F.min_by("text", "hash").alias("text"))
     samples: dict[str, list[str]] = {}
     for row in chosen.orderBy("lang", "bucket").toLocalIterator():

@@ -146,6 +146,18 @@ def test_languages_of_unseen_texts(spark):
     assert all(0 <= r.score <= 1 for r in rows.values())
 
 
+def test_a_language_of_long_texts_only_is_learned(spark):
+    draw = random.Random(9)
+    speak = lambda sounds, n: " ".join("".join(draw.choices(sounds, k=3)) for _ in range(n))
+    short, long = ["ka", "lo", "mi"], ["sch", "ung", "er"]
+    labelled = [(speak(short, 80), "aa") for _ in range(20)] + [(speak(long, 2000), "bb") for _ in range(20)]
+    samples = languages.sample_texts(spark.createDataFrame(labelled, "text string, lang string"))
+    assert samples.keys() == {"aa", "bb"} and max(map(len, samples["bb"])) == languages.MAX_CHARS
+    docs = frame(spark, [speak(own, 30) for own in (short, long) * 10])
+    rows = languages.identify_languages(docs, spark.createDataFrame(labelled, "text string, lang string")).where("doc_id IS NOT NULL").collect()
+    assert all(r.lang_pred == ("aa", "bb")[r.doc_id % 2] for r in rows)
+
+
 def test_cutting_equals_a_plain_longest_match():
     known, text = "the cat sat on the mat", "that hat on a mat the"
     parsers = languages.learn_languages({"en": [known]})
