@@ -19,8 +19,10 @@ from demandscore.llm.samples import held_out
 from demandscore.llm.scratch import read_table
 from demandscore.llm.words import pieces
 
-# Sample of each language: passages of MAX_CHARS at most from SAMPLE_TEXTS texts at most.
+# Sample of each language: passages of MAX_CHARS at most from SAMPLE_TEXTS texts at most,
+# and from fewer where there are many languages, so that ALL_TEXTS bounds their automata.
 SAMPLE_TEXTS = 48
+ALL_TEXTS = 384
 MAX_CHARS = 4_000
 # Long texts are parsed in parts of this many bytes, all at once.
 PART_BYTES = 512
@@ -66,33 +68,39 @@ def suffix_automaton(text: bytes) -> list[dict[int, int]]:
 
 
 @dataclass
-class Parsers:
-    """A table for each language: the next state by state and symbol, negative where a new run begins."""
+class Parser:
+    """A language's automaton as lists of its transitions. Symbol 0 stands for bytes it does not know."""
 
-    languages: list[str]
+    language: str
     symbols: np.ndarray
-    tables: list[np.ndarray]
+    transitions: np.ndarray
 
-
-def learn_languages(samples: dict[str, list[str]]) -> Parsers:
-    folded = {}
-    for language, texts in sorted(samples.items()):
-        folded[language] = letters_only(np.frombuffer(" ".join(texts).lower().encode(), np.uint8))
-    used = np.unique(np.concatenate([*folded.values(), np.zeros(0, np.uint8)]))
-    symbols = np.zeros(256, np.int32)
-    symbols[used] = np.arange(1, len(used) + 1)
-    tables = []
-    for text in folded.values():
-        following = suffix_automaton(symbols[text].astype(np.uint8).tobytes())
-        table = np.zeros((len(following), len(used) + 1), np.int32)
-        state, symbol, target = np.array([(s, c, t) for s, row in enumerate(following) for c, t in row.items()]).T
+    def table(self) -> np.ndarray:
+        """The next state by state and symbol, negative where a new run begins."""
+        state, symbol, target = self.transitions
+        table = np.zeros((max(state.max(), target.max()) + 1, self.symbols.max() + 1), np.int32)
+        first = state == 0
         # Where a run cannot go on, the next begins with the symbol at hand.
-        first = np.zeros(len(used) + 1, np.int32)
-        first[list(following[0])] = list(following[0].values())
-        table[:] = -first - 1
+        table[0, symbol[first]] = target[first]
+        table[:] = -table[0] - 1
         table[state, symbol] = target
-        tables.append(table)
-    return Parsers(list(folded), symbols, tables)
+        return table
+
+
+def learn_languages(samples: dict[str, list[str]]) -> list[Parser]:
+    """A parser for each language whose sample has letters."""
+    parsers, most = [], max(ALL_TEXTS // max(len(samples), 1), 1)
+    for language, texts in sorted(samples.items()):
+        folded = letters_only(np.frombuffer(" ".join(texts[:most]).lower().encode(), np.uint8))
+        used = np.unique(folded)
+        if not np.any(used != ord(" ")):
+            continue
+        symbols = np.zeros(256, np.int32)
+        symbols[used] = np.arange(1, len(used) + 1)
+        following = suffix_automaton(symbols[folded].astype(np.uint8).tobytes())
+        transitions = np.array([(s, c, t) for s, row in enumerate(following) for c, t in row.items()], np.int32)
+        parsers.append(Parser(language, symbols, transitions.T))
+    return parsers
 
 
 def count_runs(symbols: np.ndarray, begin: np.ndarray, end: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -110,13 +118,16 @@ def count_runs(symbols: np.ndarray, begin: np.ndarray, end: np.ndarray, table: n
     return runs
 
 
-def _identify(parsers: Parsers):
+def _identify(parsers: list[Parser]):
+    languages = np.array([parser.language for parser in parsers], object)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = [parser.table() for parser in parsers]
         for batch in batches:
-            runs = np.zeros((len(parsers.tables), batch.num_rows))
+            runs = np.zeros((len(parsers), batch.num_rows))
             size = np.ones(batch.num_rows)
             for texts in pieces(batch.column(1), limit=1 << 21):
-                symbols = parsers.symbols[letters_only(texts.data)]
+                letters = letters_only(texts.data)
                 lengths = np.diff(texts.offsets)
                 parts = -(-lengths // PART_BYTES)
                 text = np.repeat(np.arange(len(parts)), parts)
@@ -124,14 +135,14 @@ def _identify(parsers: Parsers):
                 end = np.minimum(begin + PART_BYTES, texts.offsets[text + 1])
                 order = np.argsort(begin - end, kind="stable")
                 size[texts.low : texts.high] = np.maximum(lengths, 1)
-                for own, table in zip(runs, parsers.tables):
-                    cuts = count_runs(symbols, begin[order], end[order], table) + 1
+                for own, parser, table in zip(runs, parsers, tables):
+                    cuts = count_runs(parser.symbols[letters], begin[order], end[order], table) + 1
                     own[texts.low : texts.high] = np.bincount(text[order], cuts, len(parts))
             rate = runs / size
             best = rate.argmin(axis=0)
             least, second = np.partition(rate, 1, axis=0)[:2] if len(rate) > 1 else (rate[0], np.ones(len(size)))
             written = batch.column(2).to_numpy(zero_copy_only=False)
-            names = np.where(written, np.array(parsers.languages, object)[best], UNDETERMINED)
+            names = np.where(written, languages[best], UNDETERMINED)
             score = np.where(written, 1 - least / np.maximum(second, 1e-9), 0.0).clip(0, 1)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"])
 
@@ -162,13 +173,14 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, id_column: str = "d
     Returns a row for each row of docs: doc_id, lang_pred and score (0 to 1, how
     much fewer runs than the next language it needs). Texts that are null or
     without letters, and all if nothing is labelled, are "und" with score 0.
+    Languages whose labelled texts have no letters are not learned.
     """
     text = F.col(text_column)
     texts = docs.select(
         F.col(id_column).cast("long").alias("doc_id"), F.lower(text).alias("text"), F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("written")
     )
     parsers = learn_languages(sample_texts(labelled))
-    if not parsers.tables:
+    if not parsers:
         return texts.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     return texts.mapInArrow(_identify(parsers), "doc_id long, lang_pred string, score double")
 

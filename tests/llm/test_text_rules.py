@@ -158,13 +158,28 @@ def test_a_language_of_long_texts_only_is_learned(spark):
     assert all(r.lang_pred == ("aa", "bb")[r.doc_id % 2] for r in rows)
 
 
+def test_languages_without_letters_are_not_learned(spark):
+    labelled = spark.createDataFrame([("", "empty"), ("12 ..", "signs"), ("kalomi lomika", "aa")], "text string, lang string")
+    docs = frame(spark, ["kalo mika", "", "éé"])
+    assert {r.lang_pred for r in languages.identify_languages(docs, labelled).collect()} == {"aa", "und"}
+    assert {r.lang_pred for r in languages.identify_languages(docs, labelled.where("lang <> 'aa'")).collect()} == {"und"}
+
+
+def test_many_languages_keep_their_automata_small():
+    draw = random.Random(3)
+    texts = ["".join(draw.choices("abcdefgh ", k=languages.MAX_CHARS)) for _ in range(languages.SAMPLE_TEXTS)]
+    few = languages.learn_languages({"a": texts})
+    many = languages.learn_languages({str(i): texts for i in range(64)})
+    assert sum(parser.table().nbytes for parser in many) < 10 * few[0].table().nbytes
+
+
 def test_cutting_equals_a_plain_longest_match():
     known, text = "the cat sat on the mat", "that hat on a mat the"
-    parsers = languages.learn_languages({"en": [known]})
+    (parser,) = languages.learn_languages({"en": [known]})
     expected, rest = 0, text
     while rest:
         length = next((n for n in range(len(rest), 0, -1) if rest[:n] in known), 1)
         expected, rest = expected + 1, rest[length:]
-    symbols = parsers.symbols[languages.letters_only(np.frombuffer(text.encode(), np.uint8))]
-    cuts = languages.count_runs(symbols, np.array([0]), np.array([len(text)]), parsers.tables[0])
+    symbols = parser.symbols[languages.letters_only(np.frombuffer(text.encode(), np.uint8))]
+    cuts = languages.count_runs(symbols, np.array([0]), np.array([len(text)]), parser.table())
     assert cuts[0] + 1 == expected
