@@ -23,8 +23,9 @@ class Scratch:
         self.folder = output_path(spark, "llm", run_id())
         self.written = 0
 
-    def keep(self, df: DataFrame) -> DataFrame:
+    def keep(self, df: DataFrame, *split_by: str) -> DataFrame:
+        """df as written, in a folder for each value of the columns split_by."""
         self.written += 1
         path = f"{self.folder}/{self.written}"
-        df.write.parquet(path)
+        df.write.partitionBy(*split_by).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
