@@ -28,7 +28,9 @@ from demandscore.llm.scratch import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MULTILINGUAL = "byte_bpe_multi_50k.tiktoken"
 # Entries that a worker remembers of words, and of pairs of tokens.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
+# Ids that are decoded at once.
+PART_IDS = 1 << 18
 # Long texts are split this many characters at a time.
 PART_CHARS = 1 << 20
 _WORD_END = regex.compile(r"(?<=\S)\s")
@@ -64,14 +66,18 @@ class Encoder:
         for token in self.ranks:
             self.tokens.add_word(token, token)
         self.tokens.make_automaton()
+        self.halves = Memory(self._halves)
         self.stays = Memory(self._stays)
         self.shorter = Memory(self._shorter)
         self.known = Memory(self._encode_piece)
 
-    def merge(self, text: str) -> list[str]:
-        """Tokens of a short text by the definition: merge the first pair of least rank while there is one."""
+    def merge(self, text: str, left: int = 1) -> list[str]:
+        """Tokens of a short text by the definition: merge the first pair of least rank while there is one.
+
+        Stops when no more than `left` tokens are left.
+        """
         parts = list(text)
-        while len(parts) > 1:
+        while len(parts) > left:
             pairs = [self.ranks.get(a + b, len(self.ranks)) for a, b in zip(parts, parts[1:])]
             least = min(pairs)
             if least == len(self.ranks):
@@ -80,9 +86,30 @@ class Encoder:
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
         return parts
 
+    def _halves(self, token: str) -> list[str]:
+        """The two tokens whose merge makes a token; itself if it is a byte, more if merging never makes it."""
+        return self.merge(token, 2)
+
     def _stays(self, pair: tuple[str, str]) -> bool:
-        """Whether merging leaves two neighbours as they are; the first is empty at the start."""
-        return self.merge("".join(pair)) == [token for token in pair if token]
+        """Whether merging leaves two neighbours as they are; the first is empty at the start.
+
+        Goes back from the latest merge to the bytes at the border. The two would
+        have been joined if a token across the border came before the next merge
+        of either side; of equal ranks the left pair comes first.
+        """
+        left, right = pair
+        if len(self.halves[right]) > 2 or not left:
+            return len(self.halves[right]) <= 2
+        before = len(self.ranks)
+        while self.ranks.get(left + right, before) >= before:
+            made = [self.ranks[token] if len(token) > 1 else -1 for token in (left, right)]
+            if max(made) < 0:
+                return True
+            if made[0] > made[1]:
+                before, left = made[0], self.halves[left][1]
+            else:
+                before, right = made[1] + 1, self.halves[right][0]
+        return False
 
     def _shorter(self, token: str) -> str | None:
         """The longest token that begins the given one."""
@@ -132,7 +159,7 @@ def encode_texts(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> Calla
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(ranks, pattern)
         for batch in batches:
-            rows = [encoder.encode(text or "") for text in batch.to_pylist()]
+            rows = [encoder.encode(text.as_py() or "") for text in batch]
             ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
             yield pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *rows]))
 
@@ -144,9 +171,18 @@ def decode_ids(ranks: dict[bytes, int]) -> Callable[[Column], Column]:
 
     @F.arrow_udf("binary")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = {rank: token for token, rank in ranks.items()}
+        length = np.zeros(max(ranks.values()) + 1, np.int64)
+        length[list(ranks.values())] = [*map(len, ranks)]
+        start = np.cumsum(length) - length
+        letters = np.frombuffer(b"".join(sorted(ranks, key=ranks.get)), np.uint8)
         for batch in batches:
-            yield pa.array([b"".join(map(tokens.__getitem__, row or ())) for row in batch.to_pylist()], pa.binary())
+            ids, found = batch.flatten().to_numpy(zero_copy_only=False), [letters[:0]]
+            for part in np.split(ids, range(PART_IDS, len(ids), PART_IDS)):
+                size = length[part]
+                found.append(letters[np.repeat(start[part] - np.cumsum(size) + size, size) + np.arange(size.sum())])
+            rows = np.cumsum([0, *batch.value_lengths().fill_null(0).to_numpy()])
+            ends = np.append(0, np.cumsum(length[ids]))[rows].astype(np.int32)
+            yield pa.Array.from_buffers(pa.binary(), len(batch), [None, *map(pa.py_buffer, (ends, np.concatenate(found)))])
 
     return text
 
