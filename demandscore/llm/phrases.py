@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
+from zlib import compress, decompress
 
 import numpy as np
 import pyarrow as pa
@@ -50,17 +51,19 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from pa.Table.from_batches(held).combine_chunks().to_batches()
 
 
-def count_phrases(step: int, started: np.ndarray, shards: int, longest: int):
+def count_phrases(step: int, cells: np.ndarray, shards: int, longest: int):
     """Count the phrases of (lang, text) that are active in a step.
 
-    started has, for the hash of each phrase that reached the least count, the
-    step after that; 0 for others. Each language's words altogether are counted
-    as the empty phrase.
+    A cell has, for the hash of each phrase that reached the least count, the step
+    after that; 0 for others. Tasks get them compressed, as most are 0. Each
+    language's words altogether are counted as the empty phrase.
     """
     values, breaks = byte_values(BREAKS + b" \t", lower=True), np.zeros(256, bool)
     breaks[list(BREAKS)] = True
+    packed = compress(cells.tobytes(), 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        started = np.frombuffer(decompress(packed), np.uint8)
         for batch in _chunks(batches):
             names = batch.column(0).dictionary_encode()
             languages = names.dictionary.to_pylist()
@@ -126,7 +129,7 @@ def _add_step(state: DataFrame | None, found: DataFrame, step: int, shards: int,
 def _cells(phrases: DataFrame) -> np.ndarray:
     """The cells of phrases, read as bits of CELLS / 64 numbers at most."""
     cell = F.col("code").bitwiseAND(CELLS - 1)
-    bit = F.expr(f"shiftleft(1L, cast(code & 63 as int))")
+    bit = F.expr("shiftleft(1L, cast(code & 63 as int))")
     rows = phrases.groupBy(F.shiftright(cell, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
     bits = np.unpackbits(rows["bits"].to_numpy(np.int64).view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
     word, place = np.nonzero(bits)
