@@ -6,11 +6,15 @@ longer phrase is counted from the step after both phrases within it that lack on
 word (its last, its first) have reached the least count, and until every shard has
 been read once since. So phrases of all lengths are counted in the same scans, and
 none that holds a rare part.
+
+Counts go by a 64-bit hash of language and phrase; a last scan reads the words of
+the frequent ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from hashlib import blake2b
 from zlib import compress, decompress
 
@@ -21,20 +25,25 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from demandscore.llm.scratch import Scratch, read_table
-from demandscore.llm.words import byte_values, find_words, pieces, window_hashes
+from demandscore.llm.words import Texts, byte_values, find_words, pieces, window_hashes
 
 SHARDS = 4
 # Characters that no phrase spans: . , ; : ! ? and line ends.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 NO_LANGUAGE = "und"
 # Texts are counted together until they have this many bytes.
-CHUNK_BYTES = 1 << 23
+CHUNK_BYTES = 1 << 21
 # Cells that tell which phrases have reached the least count. Where phrases share a
 # cell, some are counted too early or again, which changes no result.
 CELLS = 1 << 24
 # Parts of a language that are ranked on their own before the best of all are.
 RANKED_PARTS = 64
-FOUND_SCHEMA = "lang string, phrase string, code long, size int, until int, found long"
+FOUND_SCHEMA = "code long, size int, until int, found long"
+NAME_SCHEMA = "code long, lang string, phrase string"
+# Names that a task remembers to have given.
+REMEMBERED = 1 << 20
+_VALUES = byte_values(BREAKS + b" \t", lower=True)
+_BREAKS = np.isin(np.arange(256), list(BREAKS))
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -51,6 +60,49 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from pa.Table.from_batches(held).combine_chunks().to_batches()
 
 
+@dataclass
+class Windows:
+    """All runs of `size` words of some texts: their hashes, and whether no break parts them."""
+
+    size: int
+    code: np.ndarray
+    whole: np.ndarray
+
+
+class Words:
+    """The words of some texts with their languages."""
+
+    def __init__(self, texts: Texts, languages: list[str], language: np.ndarray):
+        self.texts, self.languages = texts, languages
+        self.words = find_words(texts, _VALUES)
+        owner = np.repeat(np.arange(texts.high - texts.low), np.diff(self.words.first))
+        self.language = language[texts.low : texts.high][owner]
+        passed = np.cumsum(_BREAKS[texts.data], dtype=np.int32)[self.words.start]
+        new = (passed[1:] != passed[:-1]) | (owner[1:] != owner[:-1])
+        self.piece = np.cumsum(np.append(True, new), dtype=np.int32)[: len(owner)]
+        hashes = [int.from_bytes(blake2b(name.encode(), digest_size=8).digest()) for name in languages]
+        self.codes = np.array(hashes, np.uint64)
+
+    def windows(self, longest: int) -> Iterator[Windows]:
+        for size in range(1, min(longest, len(self.piece)) + 1):
+            n = len(self.piece) - size + 1
+            code = window_hashes(self.words.hash, size) ^ self.codes[self.language[:n]]
+            yield Windows(size, code, self.piece[:n] == self.piece[size - 1 :])
+
+    def phrases(self, at: np.ndarray, size: int) -> list[str]:
+        lower = _LOWER[self.texts.data]
+        spans = zip(self.words.start[at].tolist(), self.words.end[at + size - 1].tolist())
+        return [b" ".join(lower[begin:end].tobytes().split()).decode() for begin, end in spans]
+
+
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
+    """Words of (lang, text), a bounded number of bytes at a time."""
+    for batch in _chunks(batches):
+        names = batch.column(0).dictionary_encode()
+        for texts in pieces(batch.column(1), limit=CHUNK_BYTES):
+            yield Words(texts, names.dictionary.to_pylist(), names.indices.to_numpy())
+
+
 def count_phrases(step: int, cells: np.ndarray, shards: int, longest: int):
     """Count the phrases of (lang, text) that are active in a step.
 
@@ -58,56 +110,58 @@ def count_phrases(step: int, cells: np.ndarray, shards: int, longest: int):
     after that; 0 for others. Tasks get them compressed, as most are 0. Each
     language's words altogether are counted as the empty phrase.
     """
-    values, breaks = byte_values(BREAKS + b" \t", lower=True), np.zeros(256, bool)
-    breaks[list(BREAKS)] = True
     packed = compress(cells.tobytes(), 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         started = np.frombuffer(decompress(packed), np.uint8)
-        for batch in _chunks(batches):
-            names = batch.column(0).dictionary_encode()
-            languages = names.dictionary.to_pylist()
-            codes = np.array([int.from_bytes(blake2b(name.encode(), digest_size=8).digest()) for name in languages], np.uint64)
-            for texts in pieces(batch.column(1), limit=CHUNK_BYTES):
-                words = find_words(texts, values)
-                if not len(words.start):
-                    continue
-                owner = np.repeat(np.arange(texts.low, texts.high), np.diff(words.first))
-                language = names.indices.to_numpy()[owner]
-                passed = np.cumsum(breaks[texts.data], dtype=np.int32)[words.start]
-                piece = np.cumsum(np.append(True, (passed[1:] != passed[:-1]) | (owner[1:] != owner[:-1])), dtype=np.int32)
-                lower = _LOWER[texts.data]
-                if step < shards:
-                    used, total = np.unique(language, return_counts=True)
-                    yield _rows([languages[i] for i in used], [""] * len(used), np.zeros(len(used), np.uint64), 0, np.full(len(used), shards - 1), total)
-                begun = None
-                for size in range(1, min(longest, len(piece)) + 1):
-                    n = len(piece) - size + 1
-                    code = window_hashes(words.hash, size) ^ codes[language[:n]]
-                    if size == 1:
-                        until = np.full(n, shards - 1)
-                        active = until >= step
-                    else:
-                        until = np.maximum(begun[1:], begun[:-1]) + (shards - 1)
-                        active = (begun[1:] > 0) & (begun[:-1] > 0) & (piece[:n] == piece[size - 1 :]) & (until >= step)
-                    begun = started[code & np.uint64(len(started) - 1)].astype(np.int32)
-                    at = np.flatnonzero(active)
-                    if len(at):
-                        distinct, first, found = np.unique(code[at], return_index=True, return_counts=True)
-                        at = at[first]
-                        spans = zip(words.start[at].tolist(), words.end[at + size - 1].tolist())
-                        phrases = [b" ".join(lower[begin:end].tobytes().split()).decode() for begin, end in spans]
-                        yield _rows([languages[i] for i in language[at]], phrases, distinct, size, until[at], found)
-                    if not begun.any():
-                        break
+        for words in _words(batches):
+            if step < shards:
+                total = np.bincount(words.language, minlength=len(words.codes))
+                yield _counts(words.codes, 0, shards - 1, total)
+            begun = None
+            for window in words.windows(longest):
+                if window.size == 1:
+                    until = np.full(len(window.code), shards - 1, np.uint8)
+                else:
+                    both = window.whole & (begun[1:] > 0) & (begun[:-1] > 0)
+                    until = np.where(both, np.maximum(begun[1:], begun[:-1]) + np.uint8(shards - 1), 0)
+                for last in np.flatnonzero(np.bincount(until)):
+                    if last >= max(step, 1):
+                        distinct, found = np.unique(window.code[until == last], return_counts=True)
+                        yield _counts(distinct, window.size, last, found)
+                begun = started[window.code & np.uint64(len(started) - 1)]
+                if not begun.any():
+                    break
+
+    return run
+
+
+def _counts(code: np.ndarray, size: int, until: int, found: np.ndarray) -> pa.RecordBatch:
+    columns = [code.view(np.int64), np.full(len(code), size, np.int32), np.full(len(code), until, np.int32), found.astype(np.int64)]
+    return pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["code", "size", "until", "found"])
+
+
+def name_phrases(cells: np.ndarray, longest: int):
+    """(code, lang, phrase) for each phrase with a cell, about once in each task, and the empty one of each language."""
+    packed = compress(cells.tobytes(), 1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted, named = np.frombuffer(decompress(packed), np.uint8), np.zeros(0, np.uint64)
+        for words in _words(batches):
+            yield _names(words.codes, words.languages, [""] * len(words.codes))
+            for window in words.windows(longest):
+                at = np.flatnonzero(window.whole & (wanted[window.code & np.uint64(len(wanted) - 1)] > 0))
+                distinct, first = np.unique(window.code[at], return_index=True)
+                new = ~np.isin(distinct, named)
+                at = at[first[new]]
+                yield _names(distinct[new], [words.languages[i] for i in words.language[at]], words.phrases(at, window.size))
+                named = np.append(named[-REMEMBERED:], distinct[new])
 
     return run
 
 
-def _rows(lang: list[str], phrase: list[str], code: np.ndarray, size: int, until: np.ndarray, found: np.ndarray) -> pa.RecordBatch:
-    columns = [pa.array(lang, pa.string()), pa.array(phrase, pa.string()), pa.array(code.view(np.int64))]
-    columns += [pa.array(np.full(len(code), size, np.int32)), pa.array(until.astype(np.int32)), pa.array(found.astype(np.int64))]
-    return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "code", "size", "until", "found"])
+def _names(code: np.ndarray, lang: list[str], phrase: list[str]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(lang, pa.string()), pa.array(phrase, pa.string())], ["code", "lang", "phrase"])
 
 
 def _add_step(state: DataFrame | None, found: DataFrame, step: int, shards: int, least: int) -> DataFrame:
@@ -115,9 +169,7 @@ def _add_step(state: DataFrame | None, found: DataFrame, step: int, shards: int,
     shard = 1 << (step % shards)
     new = found.select("*", F.lit(0).alias("read"), F.lit(0).cast("long").alias("total"), F.lit(0).alias("reached"))
     rows = new if state is None else new.unionByName(state.withColumn("found", F.lit(0).cast("long")))
-    sums = rows.groupBy("lang", "phrase", "code", "size").agg(
-        *[F.max(c).alias(c) for c in ("until", "read", "total", "reached")], F.sum("found").alias("found")
-    )
+    sums = rows.groupBy("code", "size").agg(*[F.max(c).alias(c) for c in ("until", "read", "total", "reached")], F.sum("found").alias("found"))
     fresh = F.when(F.col("read").bitwiseAND(shard) == 0, F.col("found")).otherwise(0)
     sums = sums.withColumn("total", F.col("total") + fresh)
     sums = sums.withColumn("read", F.when(F.col("found") > 0, F.col("read").bitwiseOR(shard)).otherwise(F.col("read")))
@@ -150,7 +202,11 @@ def frequent_phrases(texts: DataFrame, least: int, longest: int, shards: int = S
         state = scratch.keep(_add_step(state, found, step, shards, least))
         started[_cells(state.where((F.col("reached") == step + 1) & F.col("size").between(1, longest - 1)))] = step + 1
         step += 1
-    return state.select("lang", "phrase", "size", "total")
+    frequent = state.where((F.col("total") >= least) | (F.col("size") == 0)).select("code", "size", "total")
+    wanted = np.zeros(CELLS, np.uint8)
+    wanted[_cells(frequent.where("size > 0"))] = 1
+    names = dealt.select("lang", "text").mapInArrow(name_phrases(wanted, longest), NAME_SCHEMA).distinct()
+    return scratch.keep(frequent.join(names, "code").select("lang", "phrase", "size", "total"))
 
 
 def _best_cuts(counts: DataFrame) -> DataFrame:
