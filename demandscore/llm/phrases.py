@@ -38,7 +38,10 @@ CHUNK_BYTES = 1 << 21
 CELLS = 1 << 24
 # Parts of a language that are ranked on their own before the best of all are.
 RANKED_PARTS = 64
-FOUND_SCHEMA = "code long, size int, until int, found long"
+# Texts written by one task share a slot, which tells later where to look for a phrase.
+SLOTS = 1 << 12
+# facts packs the last step in which a phrase is counted, a slot that has it, and its size.
+FOUND_SCHEMA = "code long, facts long, found long"
 NAME_SCHEMA = "code long, lang string, phrase string"
 # Names that a task remembers to have given.
 REMEMBERED = 1 << 20
@@ -49,13 +52,18 @@ _LOWER[65:91] += 32
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, size = [], 0
+    """Rows of one slot together, until they have CHUNK_BYTES."""
+    held, size, slot = [], 0, None
     for batch in batches:
-        held.append(batch)
-        size += batch.nbytes
-        if size >= CHUNK_BYTES:
-            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
-            held, size = [], 0
+        slots = batch.column("slot").to_numpy()
+        edges = [0, *(np.flatnonzero(np.diff(slots)) + 1).tolist(), len(slots)]
+        for begin, end in zip(edges, edges[1:]):
+            if held and (size >= CHUNK_BYTES or slots[begin] != slot):
+                yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+                held, size = [], 0
+            if end > begin:
+                held.append(batch.slice(begin, end - begin))
+                size, slot = size + held[-1].nbytes, slots[begin]
     if held:
         yield from pa.Table.from_batches(held).combine_chunks().to_batches()
 
@@ -72,8 +80,8 @@ class Windows:
 class Words:
     """The words of some texts with their languages."""
 
-    def __init__(self, texts: Texts, languages: list[str], language: np.ndarray):
-        self.texts, self.languages = texts, languages
+    def __init__(self, texts: Texts, languages: list[str], language: np.ndarray, slot: int):
+        self.texts, self.languages, self.slot = texts, languages, slot
         self.words = find_words(texts, _VALUES)
         owner = np.repeat(np.arange(texts.high - texts.low), np.diff(self.words.first))
         self.language = language[texts.low : texts.high][owner]
@@ -96,15 +104,15 @@ class Words:
 
 
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
-    """Words of (lang, text), a bounded number of bytes at a time."""
+    """Words of (lang, text, slot), a bounded number of bytes at a time."""
     for batch in _chunks(batches):
         names = batch.column(0).dictionary_encode()
         for texts in pieces(batch.column(1), limit=CHUNK_BYTES):
-            yield Words(texts, names.dictionary.to_pylist(), names.indices.to_numpy())
+            yield Words(texts, names.dictionary.to_pylist(), names.indices.to_numpy(), batch.column("slot")[0].as_py())
 
 
 def count_phrases(step: int, cells: np.ndarray, shards: int, longest: int):
-    """Count the phrases of (lang, text) that are active in a step.
+    """Count the phrases of (lang, text, slot) that are active in a step.
 
     A cell has, for the hash of each phrase that reached the least count, the step
     after that; 0 for others. Tasks get them compressed, as most are 0. Each
@@ -117,7 +125,7 @@ def count_phrases(step: int, cells: np.ndarray, shards: int, longest: int):
         for words in _words(batches):
             if step < shards:
                 total = np.bincount(words.language, minlength=len(words.codes))
-                yield _counts(words.codes, 0, shards - 1, total)
+                yield _counts(words.codes, total, shards - 1, words.slot, 0)
             begun = None
             for window in words.windows(longest):
                 if window.size == 1:
@@ -128,7 +136,7 @@ def count_phrases(step: int, cells: np.ndarray, shards: int, longest: int):
                 for last in np.flatnonzero(np.bincount(until)):
                     if last >= max(step, 1):
                         distinct, found = np.unique(window.code[until == last], return_counts=True)
-                        yield _counts(distinct, window.size, last, found)
+                        yield _counts(distinct, found, int(last), words.slot, window.size)
                 begun = started[window.code & np.uint64(len(started) - 1)]
                 if not begun.any():
                     break
@@ -136,13 +144,13 @@ def count_phrases(step: int, cells: np.ndarray, shards: int, longest: int):
     return run
 
 
-def _counts(code: np.ndarray, size: int, until: int, found: np.ndarray) -> pa.RecordBatch:
-    columns = [code.view(np.int64), np.full(len(code), size, np.int32), np.full(len(code), until, np.int32), found.astype(np.int64)]
-    return pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["code", "size", "until", "found"])
+def _counts(code: np.ndarray, found: np.ndarray, until: int, slot: int, size: int) -> pa.RecordBatch:
+    columns = [code.view(np.int64), np.full(len(code), until << 32 | slot << 8 | size), found.astype(np.int64)]
+    return pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["code", "facts", "found"])
 
 
 def name_phrases(cells: np.ndarray, longest: int):
-    """(code, lang, phrase) for each phrase with a cell, about once in each task, and the empty one of each language."""
+    """(code, lang, phrase) of the phrases that have a cell for the slot of their text, and the empty one of each language."""
     packed = compress(cells.tobytes(), 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,7 +158,8 @@ def name_phrases(cells: np.ndarray, longest: int):
         for words in _words(batches):
             yield _names(words.codes, words.languages, [""] * len(words.codes))
             for window in words.windows(longest):
-                at = np.flatnonzero(window.whole & (wanted[window.code & np.uint64(len(wanted) - 1)] > 0))
+                cell = (window.code ^ np.uint64(words.slot << 12)) & np.uint64(len(wanted) - 1)
+                at = np.flatnonzero(window.whole & (wanted[cell] > 0))
                 distinct, first = np.unique(window.code[at], return_index=True)
                 new = ~np.isin(distinct, named)
                 at = at[first[new]]
@@ -165,24 +174,32 @@ def _names(code: np.ndarray, lang: list[str], phrase: list[str]) -> pa.RecordBat
 
 
 def _add_step(state: DataFrame | None, found: DataFrame, step: int, shards: int, least: int) -> DataFrame:
-    """Counts after a step; a shard that was counted for a phrase before is not added again."""
-    shard = 1 << (step % shards)
-    new = found.select("*", F.lit(0).alias("read"), F.lit(0).cast("long").alias("total"), F.lit(0).alias("reached"))
-    rows = new if state is None else new.unionByName(state.withColumn("found", F.lit(0).cast("long")))
-    sums = rows.groupBy("code", "size").agg(*[F.max(c).alias(c) for c in ("until", "read", "total", "reached")], F.sum("found").alias("found"))
-    fresh = F.when(F.col("read").bitwiseAND(shard) == 0, F.col("found")).otherwise(0)
-    sums = sums.withColumn("total", F.col("total") + fresh)
-    sums = sums.withColumn("read", F.when(F.col("found") > 0, F.col("read").bitwiseOR(shard)).otherwise(F.col("read")))
+    """(code, facts, sums) after a step; a shard that was counted for a phrase before is not added again.
+
+    sums packs a phrase's count, the step after it reached `least`, and the shards it was counted in.
+    """
+    shard, none = 1 << (step % shards), F.lit(0).cast("long")
+    new = found.withColumn("sums", none)
+    rows = new if state is None else new.unionByName(state.withColumn("found", none))
+    rows = rows.groupBy("code").agg(F.max("facts").alias("facts"), F.max("sums").alias("sums"), F.sum("found").alias("found"))
+    read, reached, total = F.col("sums").bitwiseAND(255), F.shiftright("sums", 8).bitwiseAND(255), F.shiftright("sums", 16)
+    total = total + F.when(read.bitwiseAND(shard) == 0, F.col("found")).otherwise(0)
+    read = F.when(F.col("found") > 0, read.bitwiseOR(shard)).otherwise(read)
+    rows = rows.select("code", "facts", total.alias("total"), reached.alias("reached"), read.alias("read"))
     reached = F.when((F.col("reached") == 0) & (F.col("total") >= least), step + 1).otherwise(F.col("reached"))
-    kept = (F.col("total") >= least) | (F.col("until") > step) | (F.col("size") == 0)
-    return sums.withColumn("reached", reached).where(kept).drop("found")
+    kept = rows.where((F.col("total") >= least) | (F.shiftright("facts", 32) > step) | (_size() == 0))
+    return kept.select("code", "facts", (F.shiftleft("total", 16) + F.shiftleft(reached, 8) + F.col("read")).alias("sums"))
+
+
+def _size() -> Column:
+    return F.col("facts").bitwiseAND(255).cast("int")
 
 
-def _cells(phrases: DataFrame) -> np.ndarray:
-    """The cells of phrases, read as bits of CELLS / 64 numbers at most."""
+def _cells(codes: DataFrame) -> np.ndarray:
+    """The cells of codes, read as bits of CELLS / 64 numbers at most."""
     cell = F.col("code").bitwiseAND(CELLS - 1)
     bit = F.expr("shiftleft(1L, cast(code & 63 as int))")
-    rows = phrases.groupBy(F.shiftright(cell, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    rows = codes.groupBy(F.shiftright(cell, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
     bits = np.unpackbits(rows["bits"].to_numpy(np.int64).view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
     word, place = np.nonzero(bits)
     return rows["word"].to_numpy(np.int64)[word] * 64 + place
@@ -194,18 +211,21 @@ def frequent_phrases(texts: DataFrame, least: int, longest: int, shards: int = S
     The empty phrase of size 0 has the number of all words of its language.
     """
     scratch = Scratch(texts.sparkSession)
-    dealt = scratch.keep(texts.withColumn("shard", (F.monotonically_increasing_id() % shards).cast("int")), "shard")
+    slot, shard = F.spark_partition_id() % SLOTS, F.monotonically_increasing_id() % shards
+    dealt = scratch.keep(texts.select("lang", "text", slot.alias("slot"), shard.cast("int").alias("shard")), "shard")
     started, state, step = np.zeros(CELLS, np.uint8), None, 0
     while step < int(started.max()) + shards:
-        part = dealt.where(F.col("shard") == step % shards).select("lang", "text")
+        part = dealt.where(F.col("shard") == step % shards).drop("shard")
         found = part.mapInArrow(count_phrases(step, started, shards, longest), FOUND_SCHEMA)
         state = scratch.keep(_add_step(state, found, step, shards, least))
-        started[_cells(state.where((F.col("reached") == step + 1) & F.col("size").between(1, longest - 1)))] = step + 1
+        new = F.shiftright("sums", 8).bitwiseAND(255) == step + 1
+        started[_cells(state.where(new & _size().between(1, longest - 1)))] = step + 1
         step += 1
-    frequent = state.where((F.col("total") >= least) | (F.col("size") == 0)).select("code", "size", "total")
+    counts = state.select("code", _size().alias("size"), F.shiftright("sums", 16).alias("total"), F.shiftright("facts", 8).bitwiseAND(SLOTS - 1).alias("slot"))
+    frequent = counts.where(f"total >= {least} OR size = 0")
     wanted = np.zeros(CELLS, np.uint8)
-    wanted[_cells(frequent.where("size > 0"))] = 1
-    names = dealt.select("lang", "text").mapInArrow(name_phrases(wanted, longest), NAME_SCHEMA).distinct()
+    wanted[_cells(frequent.where("size > 0").select(F.col("code").bitwiseXOR(F.shiftleft("slot", 12)).alias("code")))] = 1
+    names = dealt.drop("shard").mapInArrow(name_phrases(wanted, longest), NAME_SCHEMA).distinct()
     return scratch.keep(frequent.join(names, "code").select("lang", "phrase", "size", "total"))
 
 
