@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandscore.config import DEFAULT_CONFIG, DemandConfig
-from demandscore.plans import all_cities, model, population, quality, shortlist, signals, upserts, weather
+from demandscore.plans import all_cities, allocation, history, model, population, quality, shortlist, signals, upserts, weather
 from demandscore.plans.pipeline import DemandRun
 from demandscore.schemas import INPUTS, SIGNAL_TABLES
 from demandscore.session import output_path
@@ -356,6 +357,33 @@ def top_demand_cities(
     return all_cities.top_demand_cities(demand, k)
 
 
+def demand_history(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Demand of every known city after each day of file loads; writes table demand_history."""
+    rows = history.demand_history(
+        spark,
+        _signal_tables(spark, data_dir),
+        population.dated_population(read_input(spark, data_dir, "city_pages"), cfg),
+        read_input(spark, data_dir, "weather_responses"),
+        model.time_score(model.hour_profile(spark), cfg.places),
+        cfg,
+    )
+    return overwrite_table(rows, "demand_history")
+
+
+# Scores of tens of thousands of cities need more than two decimal places to tell them apart.
+FINE_CONFIG = replace(DEFAULT_CONFIG, places=6)
+
+
+def scooter_allocation(spark: SparkSession, data_dir: str, fleet: int = 100_000, cfg: DemandConfig = FINE_CONFIG) -> DataFrame:
+    """The fleet dealt out among all known cities by demand, in whole scooters."""
+    return allocation.scooter_allocation(_all_city_scores(spark, data_dir, cfg), fleet, cfg.places)
+
+
+def weight_sensitivity(spark: SparkSession, data_dir: str, cfg: DemandConfig = FINE_CONFIG) -> DataFrame:
+    """Every known city's rank, and its rank without each signal in turn."""
+    return allocation.weight_sensitivity(_all_city_scores(spark, data_dir, cfg), cfg)
+
+
 # --- quality reports ------------------------------------------------------------------
 
 

@@ -1,8 +1,9 @@
 """Top-k, ranks and ordered unions.
 
-Every ranked output is bounded: ``top_k`` is a TakeOrderedAndProject (each
+Most ranked outputs are bounded: ``top_k`` is a TakeOrderedAndProject (each
 task keeps k rows, the driver merges at most k per task) and a rank column is
-computed only over those k rows. Full sorts exist only for exports.
+computed only over those k rows. ``rank_within_groups`` ranks all rows of a table
+of any size, from range partitions and their counts.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandscore.sources.catalog import store
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first k rows by ``order`` with a 1-based INT rank."""
@@ -24,6 +27,25 @@ def rank_bounded(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
     return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def rank_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+    """Add each row's exact 1-based place in its group by ``order``, without gaps or repeats.
+
+    Rows are sorted into range partitions over groups and order, so a group of any
+    size is shared by many tasks. A row's rank is its place in its partition plus
+    the number of rows that the group has in earlier partitions. That needs the
+    partitions to stay as they are, so the sorted rows are written once.
+    """
+    by = [*map(F.col, groups), *order]
+    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    rows = df.repartitionByRange(*by).sortWithinPartitions(*by)
+    rows = store(rows.select("*", F.spark_partition_id().alias("_part"), place.alias("_place")))
+    counts = rows.groupBy(*groups, "_part").agg(F.count(F.lit(1)).alias("_rows"), F.min("_place").alias("_first"))
+    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select(*groups, "_part", "_first", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    rank = F.col("_before") + F.col("_place") - F.col("_first") + 1
+    return rows.join(before, [*groups, "_part"]).select(*df.columns, rank.alias(rank_col))
+
+
 def priority_union(tiers: Sequence[DataFrame], key: str, limit: int, rank_col: str = "rank") -> DataFrame:
     """Order-preserving distinct union of ranked lists, cut at ``limit`` keys.
 

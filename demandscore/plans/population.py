@@ -91,6 +91,11 @@ def population_rows(city_pages: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG) -
     return rows.select("page_id", "row_pos", "city", "population")
 
 
+def dated_population(city_pages: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
+    """(city, population, fetched_at) of every valid row of every page."""
+    return _valid_rows(parsed_pages(city_pages, cfg), cfg).select("city", "population", "fetched_at")
+
+
 def population_ingest(city_pages: DataFrame, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
     """The first ``population_rows_per_page`` valid rows of each page, ranked from 1."""
     rows = _valid_rows(parsed_pages(city_pages, cfg), cfg)

@@ -18,6 +18,18 @@ from pyspark.sql import functions as F
 from demandscore.session import output_path, run_id
 
 
+def store(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, written once to the shared output root and read back.
+
+    Later steps then read the files: nothing is computed twice, and a lost
+    executor repeats its own step only.
+    """
+    spark = df.sparkSession
+    path = output_path(spark, "steps", run_id())
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
