@@ -38,7 +38,7 @@ CHUNK_BYTES = 1 << 21
 CELLS = 1 << 24
 # Parts of a language that are ranked on their own before the best of all are.
 RANKED_PARTS = 64
-# Texts written by one task share a slot, which tells later where to look for a phrase.
+# Texts of one written file share a slot, which tells later where to look for a phrase.
 SLOTS = 1 << 12
 # facts packs the last step in which a phrase is counted, a slot that has it, and its size.
 FOUND_SCHEMA = "code long, facts long, found long"
@@ -150,16 +150,20 @@ def _counts(code: np.ndarray, found: np.ndarray, until: int, slot: int, size: in
 
 
 def name_phrases(cells: np.ndarray, longest: int):
-    """(code, lang, phrase) of the phrases that have a cell for the slot of their text, and the empty one of each language."""
+    """(code, lang, phrase) of the phrases that have cells for the slot of their text, and the empty one of each language.
+
+    Each phrase has two cells, found from either half of its hash, so that few others share both.
+    """
     packed = compress(cells.tobytes(), 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted, named = np.frombuffer(decompress(packed), np.uint8), np.zeros(0, np.uint64)
         for words in _words(batches):
+            slot = np.uint64(words.slot << 12)
             yield _names(words.codes, words.languages, [""] * len(words.codes))
             for window in words.windows(longest):
-                cell = (window.code ^ np.uint64(words.slot << 12)) & np.uint64(len(wanted) - 1)
-                at = np.flatnonzero(window.whole & (wanted[cell] > 0))
+                one, other = (wanted[(code ^ slot) & np.uint64(len(wanted) - 1)] for code in (window.code, window.code >> np.uint64(32)))
+                at = np.flatnonzero(window.whole & (one & 1 > 0) & (other & 2 > 0))
                 distinct, first = np.unique(window.code[at], return_index=True)
                 new = ~np.isin(distinct, named)
                 at = at[first[new]]
@@ -211,7 +215,8 @@ def frequent_phrases(texts: DataFrame, least: int, longest: int, shards: int = S
     The empty phrase of size 0 has the number of all words of its language.
     """
     scratch = Scratch(texts.sparkSession)
-    slot, shard = F.spark_partition_id() % SLOTS, F.monotonically_increasing_id() % shards
+    shard = F.monotonically_increasing_id() % shards
+    slot = ((F.spark_partition_id() * shards + shard) % SLOTS).cast("int")
     dealt = scratch.keep(texts.select("lang", "text", slot.alias("slot"), shard.cast("int").alias("shard")), "shard")
     started, state, step = np.zeros(CELLS, np.uint8), None, 0
     while step < int(started.max()) + shards:
@@ -224,7 +229,8 @@ def frequent_phrases(texts: DataFrame, least: int, longest: int, shards: int = S
     counts = state.select("code", _size().alias("size"), F.shiftright("sums", 16).alias("total"), F.shiftright("facts", 8).bitwiseAND(SLOTS - 1).alias("slot"))
     frequent = counts.where(f"total >= {least} OR size = 0")
     wanted = np.zeros(CELLS, np.uint8)
-    wanted[_cells(frequent.where("size > 0").select(F.col("code").bitwiseXOR(F.shiftleft("slot", 12)).alias("code")))] = 1
+    for bit, half in ((1, F.col("code")), (2, F.shiftrightunsigned("code", 32))):
+        wanted[_cells(frequent.where("size > 0").select(half.bitwiseXOR(F.shiftleft("slot", 12)).alias("code")))] |= bit
     names = dealt.drop("shard").mapInArrow(name_phrases(wanted, longest), NAME_SCHEMA).distinct()
     return scratch.keep(frequent.join(names, "code").select("lang", "phrase", "size", "total"))
 
