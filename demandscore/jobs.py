@@ -18,12 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandscore.config import DEFAULT_CONFIG, DemandConfig
-from demandscore.plans import all_cities, allocation, history, model, population, quality, shortlist, signals, upserts, weather
+from demandscore.plans import all_cities, allocation, history, model, population, quality, refresh, shortlist, signals, upserts, weather
 from demandscore.plans.pipeline import DemandRun
 from demandscore.schemas import INPUTS, SIGNAL_TABLES
-from demandscore.session import output_path
+from demandscore.session import output_path, run_id
 from demandscore.sources.catalog import append_to_table, overwrite_table, table_exists, table_of
 from demandscore.sources.fetch import Fetcher, http_fetcher
+from demandscore.sources.request_log import Service, http_service
 from demandscore.sources.files import read_single_csv, write_single_csv
 from demandscore.sources.tables import read_input
 
@@ -248,13 +249,64 @@ def weather_fetch_pending(
 
     Responses that ``weather_fetch`` added to ``table`` count like those among the inputs.
     """
-    run = DemandRun(spark, data_dir)
+    run, table = DemandRun(spark, data_dir), table or table_of("weather_fetched", data_dir)
     responses = run.raw("weather_responses")
-    if table and table_exists(spark, table):
+    if table_exists(spark, table):
         responses = responses.unionByName(spark.table(table).select(*responses.columns))
     return weather.weather_fetch_pending(run.shortlist, responses, run_start, run.cfg)
 
 
+def weather_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    run_start: dt.datetime = DEFAULT_FETCH_RUN_START,
+    rounds: int = 3,
+    service: Service | None = None,
+    template: str = DEFAULT_CONFIG.url_template,
+    contexts: DataFrame | None = None,
+    table: str | None = None,
+    **limits: object,
+) -> DataFrame:
+    """Request the weather of every known city without a usable response since ``run_start``.
+
+    Each answer is kept as soon as it has come. A run that was stopped is started
+    again with the same ``run_start`` and goes on with the first request that has
+    no answer; the answers then join the earlier ones in ``table``. Returns a row
+    for each request of the run. ``limits`` are those of ``request_log.ask_once``.
+    """
+    table, run = table or table_of("weather_refreshed", data_dir), f"{run_start:%Y%m%dT%H%M%S%f}"
+    responses = read_input(spark, data_dir, "weather_responses")
+    if table_exists(spark, table):
+        responses = responses.unionByName(spark.table(table).where(F.col("load") != run).select(*responses.columns))
+    cities = all_cities.known_city_keys(_signal_tables(spark, data_dir))
+    folder = output_path(spark, "requests", table, run)
+    sent = refresh.refresh_weather(cities, responses, run_start, rounds, template, service or http_service(), folder, contexts, **limits)
+    return append_to_table(sent, table, load=run).select("city", "attempt", "request_url", "http_status", "body")
+
+
+def page_fetch(
+    spark: SparkSession,
+    data_dir: str,
+    user_agent: str = "Mozilla/5.0",
+    service: Service | None = None,
+    contexts: DataFrame | None = None,
+    table: str | None = None,
+    run: str | None = None,
+    **limits: object,
+) -> DataFrame:
+    """Request every known list page anew and add it to ``table``, which holds the input's pages from the start.
+
+    Returns the new pages. Name the ``run`` to be able to start it again after a stop.
+    """
+    table, run = table or table_of("city_pages_all", data_dir), run or run_id()
+    pages = read_input(spark, data_dir, "city_pages")
+    append_to_table(pages, table, load="input")
+    stored = spark.table(table).select(*pages.columns) if table_exists(spark, table) else pages
+    folder, headers = output_path(spark, "requests", table, run), {"User-Agent": user_agent}
+    fetched = refresh.fetch_every_page(stored, service or http_service(), folder, contexts, headers=headers, **limits)
+    return append_to_table(fetched, table, load=run)
+
+
 def weather_current_merge(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Current weather per city key: arrived responses merged into ``table``."""
     table = table or table_of("weather_current", data_dir)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandscore.session import output_path, run_id
+from demandscore.sources.tables import path_exists
 
 
 def store(df: DataFrame) -> DataFrame:
@@ -45,13 +46,17 @@ def overwrite_table(df: DataFrame, name: str, fmt: str = "parquet", location: st
     return spark.table(name)
 
 
-def append_to_table(df: DataFrame, name: str, fmt: str = "parquet", location: str | None = None) -> DataFrame:
+def append_to_table(df: DataFrame, name: str, fmt: str = "parquet", location: str | None = None, load: str | None = None) -> DataFrame:
     """Add the rows of ``df`` to table ``name``, made if absent; returns the added rows as stored.
 
     Every load is a partition of its own (column ``load``), so earlier loads are never rewritten.
+    A load that is given a name is added once; adding it again returns what was stored.
     """
     spark = df.sparkSession
-    load = run_id()
+    stored = f"{location or output_path(spark, 'tables', name)}/load={load}"
+    if load and path_exists(spark, stored):
+        return spark.read.format(fmt).schema(df.schema).load(stored)
+    load = load or run_id()
     writer = df.withColumn("load", F.lit(load)).write.format(fmt).mode("append").partitionBy("load")
     writer.option("path", location or output_path(spark, "tables", name)).saveAsTable(name)
     return spark.table(name).where(F.col("load") == load).drop("load")
