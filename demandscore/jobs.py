@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandscore.config import DEFAULT_CONFIG, DemandConfig
-from demandscore.plans import all_cities, allocation, history, model, population, quality, refresh, shortlist, signals, upserts, weather
+from demandscore.plans import all_cities, allocation, city_names, estimates, history, model, population, quality, refresh, shortlist, signals, upserts, weather
+from demandscore.functions.timefns import timestamp_literal
 from demandscore.plans.pipeline import DemandRun
 from demandscore.schemas import INPUTS, SIGNAL_TABLES
 from demandscore.session import output_path, run_id
-from demandscore.sources.catalog import append_to_table, overwrite_table, table_exists, table_of
+from demandscore.sources.catalog import append_to_table, overwrite_table, store, table_exists, table_of
 from demandscore.sources.fetch import Fetcher, http_fetcher
 from demandscore.sources.request_log import Service, http_service
 from demandscore.sources.files import read_single_csv, write_single_csv
@@ -338,6 +339,17 @@ def expected_demand(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFA
     return DemandRun(spark, data_dir, cfg).demand
 
 
+def demand_now(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG, table: str | None = None) -> DataFrame:
+    """Expected demand of the shortlisted cities at the present hour, added to a log of all runs in ``table``.
+
+    The moment is taken once, at the start, so a run that passes the full hour scores one hour.
+    """
+    run = DemandRun(spark, data_dir, replace(cfg, as_of=None))
+    time_score = model.time_score_at(run.time_score, run.cfg.as_of, run.cfg.tz)
+    rows = run.demand.select(timestamp_literal(run.cfg.as_of).alias("run_at"), "city", time_score.alias("time_score"), "expected_demand")
+    return append_to_table(rows, table or table_of("demand_runs", data_dir))
+
+
 def scorecard(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
     """Scores, time score and demand per shortlisted city; writes table silver_all_scores."""
     return DemandRun(spark, data_dir, cfg).scorecard
@@ -436,6 +448,23 @@ def weight_sensitivity(spark: SparkSession, data_dir: str, cfg: DemandConfig = F
     return allocation.weight_sensitivity(_all_city_scores(spark, data_dir, cfg), cfg)
 
 
+def revenue_estimates(spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every known city's revenue, and what its other signals let expect."""
+    tables = _signal_tables(spark, data_dir)
+    pages = store(population.population_rows(read_input(spark, data_dir, "city_pages"), cfg))
+    revenue = upserts.current_third_parties(upserts.third_parties_batch(tables["third_parties"]))
+    return estimates.revenue_estimates(all_cities.known_city_keys(tables), revenue, tables, pages)
+
+
+def city_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per city with all its spellings; writes the mapping from key to city as table city_names."""
+    tables = _signal_tables(spark, data_dir) | {"weather_responses": read_input(spark, data_dir, "weather_responses")}
+    tables["city_pages"] = population.population_rows(read_input(spark, data_dir, "city_pages"))
+    master = store(city_names.city_master(tables))
+    overwrite_table(master.select(F.explode("keys").alias("key"), "city"), "city_names")
+    return master
+
+
 # --- quality reports ------------------------------------------------------------------
 
 

@@ -18,7 +18,9 @@ The weather layer reads stored responses, so a rerun repeats no request.
 
 from __future__ import annotations
 
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +48,8 @@ class DemandRun:
     def __init__(self, spark: SparkSession, data_dir: str, cfg: DemandConfig = DEFAULT_CONFIG):
         self.spark = spark
         self.data_dir = data_dir
-        self.cfg = cfg
+        # Without a moment the run scores the present one; every layer then uses the same.
+        self.cfg = cfg if cfg.as_of else replace(cfg, as_of=dt.datetime.now(dt.timezone.utc))
 
     # raw inputs -----------------------------------------------------------
     def raw(self, name: str) -> DataFrame:

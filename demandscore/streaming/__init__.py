@@ -10,12 +10,17 @@ from demandscore.streaming.weather_stream import (
     window_counts,
 )
 
+from demandscore.streaming.window_stream import emitted_counts, finish_windows, start_window_stream
+
 __all__ = [
     "VersionedFolder",
     "classified_marks",
+    "emitted_counts",
+    "finish_windows",
     "latest_stream",
     "start_latest_stream",
     "start_marks_stream",
+    "start_window_stream",
     "stored_marks",
     "window_counts",
 ]

@@ -6,7 +6,8 @@ land in):
 
 * ``start_marks_stream``: stores the marks of every usable response once,
   however late it arrives and however often it is repeated; ``window_counts``
-  counts the stored ones by hour, telling late ones apart;
+  counts stored ones by hour, telling late ones apart (``window_stream`` does so
+  while they arrive);
 * ``start_latest_stream``: keeps one current observation per city key, where
   a late row never replaces a newer observation.
 
@@ -37,7 +38,7 @@ LATEST_OUTPUT = ["city", "response_id", "requested_at", *weather_plans.MARK_COLU
 WINDOW_OUTPUT = ["window_start", "temp_marks", "responses", "late_dropped"]
 MARK_STORE_SCHEMA = (
     "response_id bigint, city string, temperature double, temp_marks bigint, rainfall_mm double, rain_marks bigint, "
-    "requested_at timestamp, received_at timestamp, day date"
+    "requested_at timestamp, received_at timestamp, batch bigint, day date"
 )
 
 @contextmanager
@@ -87,25 +88,32 @@ def stored_marks(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.schema(MARK_STORE_SCHEMA).parquet(output_dir)
 
 
+def append_marks(batch: DataFrame, batch_id: int, output_dir: str) -> list[dt.date]:
+    """Store the marks of the usable responses of a batch that are not stored yet; returns the days it touches.
+
+    Copies of a response share its request time, so a batch is compared with the
+    stored ids of its own days alone. Each day's marks go to one file.
+    """
+    days = [row.day for row in batch.select(utc_day("requested_at").alias("day")).distinct().collect()]
+    known = stored_marks(batch.sparkSession, output_dir).where(F.col("day").isin(days)).select("day", "response_id")
+    usable = weather_plans.distinct_responses(batch).where(F.col("reason").isNull())
+    marks = weather_plans.add_marks(usable).withColumns({"day": utc_day("requested_at"), "batch": F.lit(batch_id).cast("long")})
+    fresh = marks.join(known, ["day", "response_id"], "left_anti").select(*MARK_OUTPUT, "requested_at", "received_at", "batch", "day")
+    fresh.repartition("day").write.mode("append").partitionBy("day").parquet(output_dir)
+    return days
+
+
+def start_batches(responses: DataFrame, each: Callable[[DataFrame, int], object], checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+    writer = responses.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(each)
+    return _start(writer, responses.sparkSession, available_now, None)
+
+
 def start_marks_stream(responses: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Append the marks of each usable response to a folder split by request day.
 
-    Copies of a response share its request time, so a batch is compared with
-    the stored ids of the days it touches alone. No response is too late, and
-    no state is kept besides the folder.
+    No response is too late, and no state is kept besides the folder.
     """
-    spark = responses.sparkSession
-
-    def append(batch: DataFrame, _: int) -> None:
-        days = [row.day for row in batch.select(utc_day("requested_at").alias("day")).distinct().collect()]
-        known = stored_marks(spark, output_dir).where(F.col("day").isin(days)).select("day", "response_id")
-        usable = weather_plans.distinct_responses(batch).where(F.col("reason").isNull())
-        marks = weather_plans.add_marks(usable).withColumn("day", utc_day("requested_at"))
-        fresh = marks.join(known, ["day", "response_id"], "left_anti").select(*MARK_OUTPUT, "requested_at", "received_at", "day")
-        fresh.write.mode("append").partitionBy("day").parquet(output_dir)
-
-    writer = responses.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(append)
-    return _start(writer, spark, available_now, None)
+    return start_batches(responses, lambda batch, batch_id: append_marks(batch, batch_id, output_dir), checkpoint_dir, available_now)
 
 
 def window_counts(marks: DataFrame, lateness: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:

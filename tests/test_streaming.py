@@ -11,6 +11,7 @@ from helpers import assert_rows_equal
 from demandscore.plans import weather
 from demandscore.schemas import WEATHER_RESPONSES
 from demandscore.streaming import weather_stream as ws
+from demandscore.streaming.window_stream import emitted, emitted_counts, finish_windows, start_window_stream
 
 H = dt.timedelta(hours=1)
 T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
@@ -69,7 +70,7 @@ def test_stream_with_restart_equals_batch(spark, kind):
     start = {
         "marks": lambda: ws.start_marks_stream(_stream(spark, landing), out, checkpoint),
         "latest": lambda: ws.start_latest_stream(_stream(spark, landing), out, checkpoint),
-        "windows": lambda: ws.start_marks_stream(_stream(spark, landing), out, checkpoint),
+        "windows": lambda: start_window_stream(_stream(spark, landing), out, checkpoint),
     }[kind]
     _land(spark, landing, [(0, ARRIVALS[0]), (1, ARRIVALS[1])])
     start().awaitTermination()
@@ -85,7 +86,9 @@ def test_stream_with_restart_equals_batch(spark, kind):
         got = ws.VersionedFolder(spark, out).read().select(*ws.LATEST_OUTPUT)
         want = weather.weather_latest_per_city(_all_rows(spark))
     else:
-        got = ws.window_counts(ws.stored_marks(spark, out))
+        finish_windows(spark, out)
+        finish_windows(spark, out)
+        got = emitted_counts(spark, out)
         want = spark.createDataFrame(
             [
                 (T0, 50, 1, 0),
@@ -102,3 +105,26 @@ def test_stream_with_restart_equals_batch(spark, kind):
         latest = {r.city: r.response_id for r in got.collect()}
         # Response 7 (requested 02:00, arrived twenty days late) must not replace response 4 (03:00).
         assert latest == {"agra": 4, "delhi": 8}
+
+
+def test_windows_are_emitted_once_final(spark):
+    """The third batch makes the hours up to 03:00 final and brings a late row; 05:00 is open at the end."""
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(f"{base}/landing")
+    ordered = [ARRIVALS[0], ARRIVALS[1], [(9, "agra", T0 + 5 * H, T0 + 5 * H, 200, _body(21))], [(10, "delhi", T0, T0 + 5 * H, 200, _body(22)), ARRIVALS[0][0]]]
+    _land(spark, f"{base}/landing", list(enumerate(ordered[:3])))
+    start = lambda: start_window_stream(_stream(spark, f"{base}/landing"), f"{base}/out", f"{base}/checkpoint").awaitTermination()
+    seen = lambda: {
+        (r.batch, (r.window_start - T0.replace(tzinfo=None)) // H, r.temp_marks, r.responses, r.late_dropped)
+        for r in emitted(spark, f"{base}/out").where("window_start IS NOT NULL").collect()
+    }
+    start()
+    # Hour 0 ends at 01:00 and is final after 02:00; arrivals reach 04:00:01 in the second batch and 05:00 in the third.
+    early = {(1, 0, 50, 1, 0), (1, 1, 10, 1, 0), (1, 2, 50, 0, 1)}
+    assert seen() == early
+    finish_windows(spark, f"{base}/out")
+    assert seen() == early | {(3, 3, 25, 1, 0), (3, 5, 50, 1, 0)}
+    # The stream goes on after all: its next batch replaces the end.
+    _land(spark, f"{base}/landing", [(3, ordered[3])])
+    start()
+    assert seen() == early | {(3, 0, 50, 0, 1)}
