@@ -32,8 +32,10 @@ def classified_responses(weather_responses: DataFrame) -> DataFrame:
     Each body is parsed once, in one projection. Filter on ``reason`` only
     after an aggregate that does not group by it (see ``distinct_responses``):
     otherwise the optimizer pushes the filter below the parse and parses the
-    body once per check.
+    body once per check. The session is set to accept bodies that name a key
+    twice, of which the last value counts.
     """
+    weather_responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     rows = spread(weather_responses.select("response_id", "city", "requested_at", "received_at", "http_status", "body"))
     parsed = rows.select(
         "response_id", "city", "requested_at", "received_at", "http_status", "body", wj.parse_body("body").alias("doc")

@@ -28,8 +28,6 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # A weather body may name a key twice; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # HTML pages reach a few hundred KB; keep Arrow batches to a bounded size.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
 }

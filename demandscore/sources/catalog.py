@@ -36,13 +36,20 @@ def table_exists(spark: SparkSession, name: str) -> bool:
 
 
 def overwrite_table(df: DataFrame, name: str, fmt: str = "parquet", location: str | None = None) -> DataFrame:
-    """Replace table ``name`` (data and schema) with ``df``; returns the table."""
+    """Replace table ``name`` (data and schema) with ``df``; returns the table.
+
+    A table whose columns stay the same is only pointed at its new contents, so
+    readers find it at any time; with other columns it is made anew.
+    """
     spark = df.sparkSession
     base = location or output_path(spark, "tables", name)
     version = f"{base.rstrip('/')}/v-{run_id()}"
     df.write.format(fmt).mode("errorifexists").save(version)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=version, source=fmt)
+    if table_exists(spark, name) and spark.table(name).schema == spark.read.format(fmt).load(version).schema:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=version, source=fmt)
     return spark.table(name)
 
 

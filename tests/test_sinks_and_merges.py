@@ -9,8 +9,8 @@ import pytest
 from helpers import assert_rows_equal, data_dir
 
 from demandscore import jobs
-from demandscore.plans import upserts
-from demandscore.schemas import POI, TOURISM
+from demandscore.plans import upserts, weather
+from demandscore.schemas import POI, TOURISM, WEATHER_RESPONSES
 from demandscore.sources.catalog import merge_into_table, overwrite_table
 from demandscore.sources.files import read_single_csv, write_single_csv
 from demandscore.sources.tables import SchemaMismatch, read_csv, read_input, read_parquet
@@ -138,3 +138,35 @@ def test_output_root_prefers_the_configured_folder(spark):
         assert shared and output_root(spark) == shared.rstrip("/") + "/demandscore"
     finally:
         spark.conf.set(OUTPUT_DIR_CONF, configured)
+
+
+def test_a_table_with_the_same_columns_is_never_missing(spark, monkeypatch):
+    overwrite_table(spark.range(3), "steady")
+    old = spark.table("steady")
+    statements = []
+    plain = type(spark).sql
+    monkeypatch.setattr(type(spark), "sql", lambda self, text, *rest, **more: statements.append(text) or plain(self, text, *rest, **more))
+    assert overwrite_table(spark.range(5), "steady").count() == 5 == spark.table("steady").count()
+    assert not any("DROP" in text for text in statements)
+    assert old.count() in (3, 5)
+    assert overwrite_table(spark.range(2).selectExpr("id as number"), "steady").columns == ["number"]
+
+
+def test_the_newest_fetch_gives_a_citys_population(spark):
+    folder = data_dir("sf0.001")
+    fetched = {r.page_id: r.fetched_at for r in read_input(spark, folder, "city_pages").select("page_id", "fetched_at").collect()}
+    best = {}
+    for r in jobs.population_rows(spark, folder).collect():
+        found = ((fetched[r.page_id], r.page_id, -r.row_pos), r.population)
+        key = r.city.lower().strip(" ")
+        best[key] = max(best.get(key, found), found)
+    rows = jobs.population_latest(spark, folder, table="population_of_the_test").collect()
+    assert {r.city: (r.fetched_at, r.page_id, r.population) for r in rows} == {key: (*order[:2], value) for key, (order, value) in best.items()}
+
+
+def test_bodies_may_repeat_a_key_in_any_session(spark):
+    """An invented body."""
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    row = (1, "a", None, None, 200, '{"main":{"temp":1,"temp":2}}')
+    table = spark.createDataFrame([row], WEATHER_RESPONSES)
+    assert [r.temperature for r in weather.weather_observations(table).collect()] == [2.0]
