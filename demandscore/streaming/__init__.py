@@ -1,11 +1,11 @@
 """Continuous versions of the weather jobs (Structured Streaming)."""
 
 from demandscore.streaming.weather_stream import (
-    VersionedFolder,
     classified_marks,
     latest_stream,
     start_latest_stream,
     start_marks_stream,
+    stored_latest,
     stored_marks,
     window_counts,
 )
@@ -13,7 +13,6 @@ from demandscore.streaming.weather_stream import (
 from demandscore.streaming.window_stream import emitted_counts, finish_windows, start_window_stream
 
 __all__ = [
-    "VersionedFolder",
     "classified_marks",
     "emitted_counts",
     "finish_windows",
@@ -21,6 +20,7 @@ __all__ = [
     "start_latest_stream",
     "start_marks_stream",
     "start_window_stream",
+    "stored_latest",
     "stored_marks",
     "window_counts",
 ]

@@ -11,9 +11,8 @@ land in):
 * ``start_latest_stream``: keeps one current observation per city key, where
   a late row never replaces a newer observation.
 
-Both restart from their checkpoint folder without loss or repeats. A replayed
-batch adds nothing to the marks, whose ids are known by then, and its version
-of the current observations (see ``VersionedFolder``) is skipped.
+Each micro-batch writes a folder of its own, ``batch=<id>``, which a repeated batch
+replaces. So both restart from their checkpoint folder without loss or repeats.
 """
 
 from __future__ import annotations
@@ -27,10 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from demandscore.functions.keys import city_key
-from demandscore.functions.timefns import utc_day
 from demandscore.operators.keyed import latest_per_key
 from demandscore.plans import weather as weather_plans
-from demandscore.session import run_id
 from demandscore.sources.tables import path_exists
 
 MARK_OUTPUT = ["response_id", "city", "temperature", "temp_marks", "rainfall_mm", "rain_marks"]
@@ -38,8 +35,13 @@ LATEST_OUTPUT = ["city", "response_id", "requested_at", *weather_plans.MARK_COLU
 WINDOW_OUTPUT = ["window_start", "temp_marks", "responses", "late_dropped"]
 MARK_STORE_SCHEMA = (
     "response_id bigint, city string, temperature double, temp_marks bigint, rainfall_mm double, rain_marks bigint, "
-    "requested_at timestamp, received_at timestamp, batch bigint, day date"
+    "requested_at timestamp, received_at timestamp, batch bigint"
 )
+LATEST_STORE_SCHEMA = (
+    "city string, response_id bigint, requested_at timestamp, temperature double, temp_marks bigint, "
+    "rainfall_mm double, rain_marks bigint, batch bigint"
+)
+
 
 @contextmanager
 def _state_partitions(spark: SparkSession, partitions: int | None):
@@ -81,26 +83,36 @@ def classified_marks(responses: DataFrame) -> DataFrame:
 # --- marks ------------------------------------------------------------------------------
 
 
+def _stored(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder)
+
+
+def _store(rows: DataFrame, folder: str, batch_id: int) -> None:
+    rows.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+
+
 def stored_marks(spark: SparkSession, output_dir: str) -> DataFrame:
     """What the marks stream has stored so far."""
-    if not path_exists(spark, output_dir):
-        return spark.createDataFrame([], MARK_STORE_SCHEMA)
-    return spark.read.schema(MARK_STORE_SCHEMA).parquet(output_dir)
+    return _stored(spark, output_dir, MARK_STORE_SCHEMA)
 
 
-def append_marks(batch: DataFrame, batch_id: int, output_dir: str) -> list[dt.date]:
-    """Store the marks of the usable responses of a batch that are not stored yet; returns the days it touches.
+def append_marks(batch: DataFrame, batch_id: int, output_dir: str) -> int | None:
+    """Store the marks of the usable responses of a batch that no earlier batch has stored.
 
-    Copies of a response share its request time, so a batch is compared with the
-    stored ids of its own days alone. Each day's marks go to one file.
+    Copies of a response share its request time, so only stored ids from the batch's
+    own span of request times are compared; the others are skipped by the files'
+    statistics. Returns the last arrival in the batch, in microseconds.
     """
-    days = [row.day for row in batch.select(utc_day("requested_at").alias("day")).distinct().collect()]
-    known = stored_marks(batch.sparkSession, output_dir).where(F.col("day").isin(days)).select("day", "response_id")
+    asked, arrived = F.unix_micros("requested_at"), F.unix_micros("received_at")
+    first, last, latest = batch.agg(F.min(asked), F.max(asked), F.max(arrived)).first()
+    in_span = F.col("requested_at").between(*[F.timestamp_micros(F.lit(t).cast("long")) for t in (first, last)])
+    known = stored_marks(batch.sparkSession, output_dir).where(in_span & (F.col("batch") < batch_id)).select("response_id")
     usable = weather_plans.distinct_responses(batch).where(F.col("reason").isNull())
-    marks = weather_plans.add_marks(usable).withColumns({"day": utc_day("requested_at"), "batch": F.lit(batch_id).cast("long")})
-    fresh = marks.join(known, ["day", "response_id"], "left_anti").select(*MARK_OUTPUT, "requested_at", "received_at", "batch", "day")
-    fresh.repartition("day").write.mode("append").partitionBy("day").parquet(output_dir)
-    return days
+    fresh = weather_plans.add_marks(usable).join(known, "response_id", "left_anti")
+    _store(fresh.select(*MARK_OUTPUT, "requested_at", "received_at"), output_dir, batch_id)
+    return latest
 
 
 def start_batches(responses: DataFrame, each: Callable[[DataFrame, int], object], checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
@@ -109,7 +121,7 @@ def start_batches(responses: DataFrame, each: Callable[[DataFrame, int], object]
 
 
 def start_marks_stream(responses: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Append the marks of each usable response to a folder split by request day.
+    """Add the marks of each usable response to a folder, once.
 
     No response is too late, and no state is kept besides the folder.
     """
@@ -131,58 +143,6 @@ def window_counts(marks: DataFrame, lateness: dt.timedelta = dt.timedelta(hours=
     return counts.select(F.col("w.start").alias("window_start"), "temp_marks", "responses", "late_dropped")
 
 
-# --- committed versions of a table folder ------------------------------------------------
-
-
-class VersionedFolder:
-    """A table folder written as one committed version per micro-batch.
-
-    Version folders are named ``v=<batch id>-<random>``; a version counts once
-    Spark has written its ``_SUCCESS`` marker. The current table is the
-    committed version with the highest batch id.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _fs(self):
-        jvm = self.spark._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        return root, root.getFileSystem(self.spark._jsc.hadoopConfiguration()), jvm.org.apache.hadoop.fs.Path
-
-    def committed(self) -> list[tuple[int, str]]:
-        root, fs, Path = self._fs()
-        if not fs.exists(root):
-            return []
-        out = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("v=") and fs.exists(Path(status.getPath(), "_SUCCESS")):
-                out.append((int(name[2:].split("-")[0]), status.getPath().toString()))
-        return sorted(out)
-
-    def latest(self, before: int | None = None) -> str | None:
-        versions = [v for v in self.committed() if before is None or v[0] < before]
-        return versions[-1][1] if versions else None
-
-    def read(self) -> DataFrame | None:
-        latest = self.latest()
-        return self.spark.read.parquet(latest) if latest else None
-
-    def commit(self, batch_id: int, build: Callable[[DataFrame | None], DataFrame]) -> None:
-        """Write version ``batch_id`` = build(previous version), unless it is already committed."""
-        if any(b == batch_id for b, _ in self.committed()):
-            return
-        previous = self.latest(before=batch_id)
-        current = self.spark.read.parquet(previous) if previous else None
-        build(current).write.mode("errorifexists").parquet(f"{self.path}/v={batch_id:012d}-{run_id()}")
-
-
-def _union(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    return batch if current is None else current.unionByName(batch.select(*current.columns))
-
-
 # --- latest observation per city --------------------------------------------------------
 
 
@@ -198,9 +158,10 @@ def latest_stream(responses: DataFrame) -> DataFrame:
     return best.select(F.col("key").alias("city"), *LATEST_OUTPUT[1:])
 
 
-def _merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    rows = _union(current, batch)
-    return latest_per_key(rows, ["city"], "requested_at", "response_id", LATEST_OUTPUT[1:]).select(*LATEST_OUTPUT)
+def stored_latest(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current observation of each city key, from what all batches have changed."""
+    changes = _stored(spark, table_dir, LATEST_STORE_SCHEMA)
+    return latest_per_key(changes, ["city"], "requested_at", "response_id", LATEST_OUTPUT[1:]).select(*LATEST_OUTPUT)
 
 
 def start_latest_stream(
@@ -210,10 +171,7 @@ def start_latest_stream(
     available_now: bool = True,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    folder = VersionedFolder(responses.sparkSession, table_dir)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        folder.commit(batch_id, lambda current: _merge_latest(current, batch))
-
+    """Store the keys whose current observation each batch changes; ``stored_latest`` reads the table."""
     writer = latest_stream(responses).writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-    return _start(writer.foreachBatch(merge), responses.sparkSession, available_now, state_partitions)
+    changed = writer.foreachBatch(lambda batch, batch_id: _store(batch, table_dir, batch_id))
+    return _start(changed, responses.sparkSession, available_now, state_partitions)

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from demandscore.functions.timefns import utc_day
 from demandscore.sources.tables import path_exists
 from demandscore.streaming.weather_stream import append_marks, start_batches, stored_marks, window_counts
 
@@ -47,14 +46,12 @@ def _deadline(lateness: dt.timedelta) -> Column:
     return requested - F.pmod(requested, F.lit(_HOUR_US)) + _HOUR_US + int(lateness.total_seconds() * 1_000_000)
 
 
-def _emit(
-    spark: SparkSession, output_dir: str, batch_id: int, days: list[dt.date], before: int, clock: int, lateness: dt.timedelta
-) -> None:
+def _emit(spark: SparkSession, output_dir: str, batch_id: int, before: int, clock: int, lateness: dt.timedelta) -> None:
     marks, deadline = stored_marks(spark, output_dir + "/marks"), _deadline(lateness)
-    # Only the days whose windows close now are read again, and what the batch itself brought.
+    # Only marks of the windows that close now are read again, and what the batch itself brought.
     edge = F.timestamp_micros(F.lit(max(before, 0) - int(lateness.total_seconds() * 1_000_000) - _HOUR_US))
-    closing = marks.where((F.col("day") >= utc_day(edge)) | F.lit(before == _NEVER)).where((deadline >= before) & (deadline < clock))
-    late = marks.where(F.col("day").isin(days) & (F.col("batch") == batch_id) & (deadline < before))
+    closing = marks.where((F.col("requested_at") >= edge) | F.lit(before == _NEVER)).where((deadline >= before) & (deadline < clock))
+    late = marks.where((F.col("batch") == batch_id) & (deadline < before))
     counts = window_counts(closing.union(late), lateness).withColumn("clock", F.lit(clock))
     marker = spark.range(1).select(*[F.lit(None).cast(t).alias(c) for c, t in counts.dtypes[:-1]], F.lit(clock).alias("clock"))
     counts.union(marker).coalesce(1).write.mode("overwrite").parquet(f"{output_dir}/windows/batch={batch_id}")
@@ -72,10 +69,9 @@ def start_window_stream(
     spark = responses.sparkSession
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        days = append_marks(batch, batch_id, output_dir + "/marks")
+        latest = append_marks(batch, batch_id, output_dir + "/marks")
         before = _clock(spark, output_dir, batch_id)
-        latest = batch.agg(F.max(F.unix_micros("received_at"))).first()[0]
-        _emit(spark, output_dir, batch_id, days, before, max(before, _NEVER if latest is None else latest), lateness)
+        _emit(spark, output_dir, batch_id, before, max(before, _NEVER if latest is None else latest), lateness)
 
     return start_batches(responses, count, checkpoint_dir, available_now)
 
@@ -89,4 +85,4 @@ def finish_windows(spark: SparkSession, output_dir: str, lateness: dt.timedelta
     if last is not None:
         before = _clock(spark, output_dir, last + 1)
         if before < _ENDED:
-            _emit(spark, output_dir, last + 1, [], before, _ENDED, lateness)
+            _emit(spark, output_dir, last + 1, before, _ENDED, lateness)

@@ -83,7 +83,7 @@ def test_stream_with_restart_equals_batch(spark, kind):
         got = ws.stored_marks(spark, out).select(*ws.MARK_OUTPUT)
         want = weather.weather_marks(_all_rows(spark)).select(*ws.MARK_OUTPUT)
     elif kind == "latest":
-        got = ws.VersionedFolder(spark, out).read().select(*ws.LATEST_OUTPUT)
+        got = ws.stored_latest(spark, out)
         want = weather.weather_latest_per_city(_all_rows(spark))
     else:
         finish_windows(spark, out)
