@@ -32,6 +32,10 @@ TOKENS = 64
 TOKENS_SCHEMA = "doc_id long, n_shingles long, digest_a long, digest_b long, tokens array<int>"
 # Tokens after those of the trees that tell how alike the documents of a node are.
 PROBES = 16
+# Of the other tokens' last bits, how many may differ from those of most documents of
+# a large node before a document is parted from them: documents that are 66 % like them
+# differ in 8 of 50 on average.
+STRAY_BITS = 3
 # Levels below the first; nodes still large then are taken for near copies of one text.
 LEVELS = 2
 NODE_LIMIT = 1000
@@ -190,13 +194,25 @@ def _likeness() -> Column:
     return sum((m * m for m in means[1:]), means[0] * means[0]) / PROBES
 
 
+def _strays(dealt: DataFrame, members: DataFrame, scratch: Scratch) -> DataFrame:
+    """Documents of large nodes of near copies that are less like the others there, as (id, node)."""
+    places = range(TOKENS - TREES)
+    bits = [F.shiftleft(F.element_at("tokens", TREES + i + 1).bitwiseAND(1).cast("long"), i) for i in places]
+    signed = members.select("id", sum(bits[1:], bits[0]).alias("bits"))
+    signed = scratch.keep(dealt.select("id", "node").join(signed, "id"))
+    common = [F.when(F.avg(F.shiftright("bits", i).bitwiseAND(1)) >= 0.5, F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i in places]
+    centres = signed.groupBy("node").agg(sum(common[1:], common[0]).alias("centre"))
+    return signed.join(centres, "node").where(F.bit_count(F.col("bits").bitwiseXOR(F.col("centre"))) > STRAY_BITS).select("id", "node")
+
+
 def tree_nodes(members: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
     """(node, id) for every node small enough to compare, of all trees.
 
     members holds (id, tokens). A large node whose documents agree on average as
     much as linked ones do holds near copies, which no path would part. It is
     dealt into blocks that share one document, and dealt anew in every tree; so
-    is a node that stays large through all levels.
+    is a node that stays large through all levels. Documents that are only partly
+    like the others there also go on to children, where they meet their own copies.
     """
     first = F.posexplode(F.slice("tokens", 1, TREES)).alias("tree", "token")
     level = members.select("id", _signs(), first).select("id", "signs", F.xxhash64("tree", "token").alias("node"))
@@ -207,10 +223,11 @@ def tree_nodes(members: DataFrame, threshold: float, scratch: Scratch) -> DataFr
         leaves.append(sized.where(F.col("size") <= NODE_LIMIT).select("node", "id"))
         large = sized.where(F.col("size") > NODE_LIMIT)
         settled = (F.col("likeness") >= threshold - SLACK) | F.lit(depth == LEVELS)
-        leaves.append(_blocks(large.where(settled), "least").select("node", "id"))
-        large = large.where(~settled)
-        if large.isEmpty():
+        dealt = large.where(settled)
+        leaves.append(_blocks(dealt, "least").select("node", "id"))
+        if depth == LEVELS or large.isEmpty():
             break
+        large = large.where(~settled).select("id", "node").union(_strays(dealt, members, scratch))
         paths = F.explode(F.array_compact(F.array(*_paths(threshold)))).alias("path")
         children = large.select("id", "node", paths).join(members, "id")
         child = F.xxhash64("node", "path", F.expr("tokens[path.p]"), F.expr("tokens[path.q]")).alias("node")

@@ -75,3 +75,28 @@ def test_likeness_tells_near_copies_from_other_texts(spark):
     prints = docs.mapInArrow(nd.tokens_of(3), nd.TOKENS_SCHEMA).select(nd._signs(), (nd.F.col("n_shingles") > 2).alias("alike"))
     found = dict(map(tuple, prints.groupBy("alike").agg(nd._likeness()).collect()))
     assert found[True] > 0.85 and found[False] < 0.1
+
+
+def test_copies_partly_like_a_large_group_keep_meeting(spark, monkeypatch):
+    """Pairs that are 90 % alike, but only 66 % like 500 near copies of one text."""
+    monkeypatch.setattr(nd, "NODE_LIMIT", 50)
+    draw = random.Random(4)
+    new = lambda n: ["".join(draw.choices("abcdefgh", k=6)) for _ in range(n)]
+    base = new(200)
+
+    def changed(text, n):
+        at = draw.randrange(len(text) - n)
+        return text[:at] + new(n) + text[at + n :]
+
+    texts = [changed(base, 1) for _ in range(500)]
+    for _ in range(50):
+        one = changed(base, 38)
+        texts += [one, changed(one, 8)]
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "id long, text string")
+    scratch = Scratch(spark)
+    members = scratch.keep(docs.mapInArrow(nd.tokens_of(3), nd.TOKENS_SCHEMA).select(nd.F.col("doc_id").alias("id"), "tokens"))
+    nodes = {}
+    for node, i in nd.tree_nodes(members, 0.85, scratch).collect():
+        nodes.setdefault(i, set()).add(node)
+    shared = [len(nodes[i] & nodes[i + 1]) for i in range(500, 600, 2)]
+    assert sum(shared) / len(shared) > nd.TREES / 2 and min(shared) > 0
