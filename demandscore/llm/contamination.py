@@ -18,9 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandscore.llm.rows import keyed_rows, without_rows
 from demandscore.llm.scratch import read_table
 from demandscore.llm.words import Words, find_words, letter_values, mix, pieces
 
+# Items of fewer words are reported, but documents are not dropped for them.
+LEAST_WORDS = 5
 # Edited words allowed, as a share of an item's words.
 MAX_EDITS = 0.2
 WALKS = 4
@@ -185,6 +188,9 @@ def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents without those that hold a benchmark item."""
-    found = find_contamination(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(found.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
+    """The documents without those that hold a benchmark item of LEAST_WORDS words or more.
+
+    Shorter items are phrases that any text may hold by chance.
+    """
+    items = read_table(spark, data_dir, "benchmark").where(F.regexp_count("text", F.lit(r"[\p{L}\p{N}]+")) >= LEAST_WORDS)
+    return without_rows(docs, find_contamination(keyed_rows(docs), items))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from demandscore.llm.rows import keyed_rows, row_key
 from demandscore.llm.scratch import Scratch, read_table
 
 WEIGHTS = (3, 1, 2)
@@ -104,8 +105,8 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_by_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents as often as the mix takes them."""
-    mix = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    mix = mix_sources(keyed_rows(docs, "source")).groupBy(F.col("doc_id").alias("mixed_key")).agg(F.max("copies").alias("copies"))
     mix = mix.hint("shuffle_hash")
-    times = docs.join(mix, docs["doc_id"].eqNullSafe(mix["doc_id"]))
+    times = docs.join(mix, row_key() == mix["mixed_key"])
     row = F.struct(*[docs[c] for c in docs.columns])
     return times.select(F.explode(F.array_repeat(row, mix["copies"])).alias("row")).select("row.*")
