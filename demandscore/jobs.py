@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandscore.config import DEFAULT_CONFIG, DemandConfig
-from demandscore.plans import all_cities, allocation, city_names, estimates, history, model, population, quality, refresh, shortlist, signals, upserts, weather
+from demandscore.plans import all_cities, allocation, city_names, estimates, forecast, history, model, outliers, population, quality, refresh, shortlist, signals, upserts, weather
 from demandscore.functions.timefns import timestamp_literal
 from demandscore.plans.pipeline import DemandRun
 from demandscore.schemas import INPUTS, SIGNAL_TABLES
@@ -207,6 +207,11 @@ def late_response_report(
     return weather.late_response_report(read_input(spark, data_dir, "weather_responses"), lateness)
 
 
+def weather_forecast(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Per city, the mean temperature and weather marks to expect in the seven days from ``as_of``."""
+    return forecast.weather_forecast(read_input(spark, data_dir, "weather_responses"), as_of)
+
+
 def weather_request_urls(spark: SparkSession, data_dir: str, template: str | None = None) -> DataFrame:
     """Request address per shortlisted city."""
     run = DemandRun(spark, data_dir)
@@ -479,6 +484,12 @@ def signal_validation(spark: SparkSession, data_dir: str, quarantine: str = "sig
     return overwrite_table(failed, quarantine)
 
 
+def signal_outliers(spark: SparkSession, data_dir: str, factor: float = 50) -> DataFrame:
+    """Figures more than ``factor`` times as high as the city's population lets expect."""
+    pages = store(population.population_rows(read_input(spark, data_dir, "city_pages")))
+    return outliers.signal_outliers(_signal_tables(spark, data_dir), pages, factor)
+
+
 def signal_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which signals exist for every known city key."""
     tables = _signal_tables(spark, data_dir)
