@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from demandscore import jobs
 from demandscore.plans import forecast, outliers, population
 from demandscore.plans.weather import weather_marks
+from demandscore.schemas import INPUTS
 from demandscore.sources.tables import read_input
 
 
@@ -36,6 +37,11 @@ def test_outliers_equal_those_found_by_hand(spark, scale, factor):
         assert a[:5] == b[:5] and a[5:] == pytest.approx(b[5:])
 
 
+def test_empty_tables_have_no_outliers(spark):
+    tables = {name: spark.createDataFrame([], INPUTS[name]) for name in outliers.JUDGED_COLUMNS}
+    assert outliers.signal_outliers(tables, spark.createDataFrame([], "city string, population long")).count() == 0
+
+
 def test_forecasts_beat_one_value_for_all_cities(spark):
     folder = data_dir("sf0.1")
     found = {r.city: r for r in jobs.weather_forecast(spark, folder).collect()}
