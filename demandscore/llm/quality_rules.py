@@ -1,9 +1,11 @@
 """Quality rules: fixed limits, then an isolation forest on each text's statistics.
 
-The forest splits a sample of documents at random until each stands alone. Odd
-documents are cut off early, so a short mean path marks them. What varies among
-labelled sound documents is not odd: the forest sees only what lies outside their
-range. Where "too short" begins is read off labelled sound and unsound documents.
+Each tree of the forest splits some documents at random until each stands alone.
+Odd documents are cut off early, so a short mean path marks them. Only the places of
+the splits are left to chance: how many documents lie behind each is counted over all
+of them. What varies among labelled sound documents is not odd: the forest sees only
+what lies outside the range of all of these. Where "too short" begins is read off all
+labelled sound and unsound documents.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from demandscore.llm.rows import keyed_rows, row_key, without_rows
 from demandscore.llm.scratch import Scratch, read_table
@@ -29,7 +32,8 @@ WINDOW = 8
 TREES = 100
 TREE_ROWS = 256
 TREE_DEPTH = 8
-SAMPLE_ROWS = 20_000
+# Features and anomalies have so many decimals, so all documents together have few different ones.
+DECIMALS = 4
 PRIOR_WORDS = 100
 # Share of the sound documents that each end of their usual range leaves out.
 TAIL = 0.001
@@ -104,12 +108,15 @@ def features(counts: np.ndarray) -> np.ndarray:
     """
     n_words, word_chars, n_symbols, *_, n_echo_words = counts.astype(np.float64)
     words = n_words + PRIOR_WORDS
-    return np.stack([(word_chars + 5 * PRIOR_WORDS) / words, np.sqrt(n_symbols / words), n_echo_words / words], axis=1)
+    rates = [(word_chars + 5 * PRIOR_WORDS) / words, np.sqrt(n_symbols / words), n_echo_words / words]
+    return np.stack(rates, axis=1).round(DECIMALS)
 
 
-def usual_range(rows: np.ndarray) -> np.ndarray:
-    """The least and the greatest usual value of each feature."""
-    return np.stack([np.quantile(rows, TAIL, axis=0, method="lower"), np.quantile(rows, 1 - TAIL, axis=0, method="higher")])
+def usual_range(values: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The least and the greatest usual one of ascending values that n documents each have."""
+    last = n.sum() - 1
+    places = [np.floor(TAIL * last), np.ceil((1 - TAIL) * last)]
+    return values[np.searchsorted(np.cumsum(n), places, "right")]
 
 
 def excess(rows: np.ndarray, usual: np.ndarray) -> np.ndarray:
@@ -117,16 +124,18 @@ def excess(rows: np.ndarray, usual: np.ndarray) -> np.ndarray:
     return rows - np.clip(rows, *usual)
 
 
-def anomaly_limit(sound: np.ndarray, unsound: np.ndarray) -> float:
-    """The anomaly above which documents are rejected, from those of labelled ones."""
-    if not len(sound):
+def anomaly_limit(values: np.ndarray, sound: np.ndarray, unsound: np.ndarray) -> float:
+    """The anomaly above which documents are rejected.
+
+    sound and unsound tell how many labelled documents have each of the ascending values.
+    """
+    if not sound.any():
         return 1.0
-    if not len(unsound):
-        return float(np.quantile(sound, 1 - SOUND_REJECTED, method="higher"))
-    limits = np.unique(np.concatenate([sound, unsound]))
-    kept = [np.searchsorted(np.sort(own), limits, "right") / len(own) for own in (sound, unsound)]
+    kept = [np.cumsum(own) / max(own.sum(), 1) for own in (sound, unsound)]
+    if not unsound.any():
+        return float(values[np.searchsorted(kept[0], 1 - SOUND_REJECTED)])
     best = int(np.argmax(SOUND_WEIGHT * kept[0] - kept[1]))
-    return float(limits[best : best + 2].mean())
+    return float(values[best : best + 2].mean())
 
 
 def grow_forest(rows: np.ndarray, trees: int = TREES, seed: int = 7) -> np.ndarray:
@@ -159,33 +168,82 @@ def _unsplit_path(n: int) -> float:
     return 2 * (np.log(n - 1) + np.euler_gamma) - 2 * (n - 1) / n if n > 2 else float(n == 2)
 
 
-def anomaly(rows: np.ndarray, forest: np.ndarray) -> np.ndarray:
-    """0 to 1 for each row; the shorter its mean path, the higher."""
-    total = np.zeros(len(rows))
+def _paths(rows: np.ndarray, forest: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each tree, the node where each row ends and the splits on the way there."""
     every = np.arange(len(rows))
     for tree in forest:
-        node = np.zeros(len(rows), np.int64)
+        node, splits = np.zeros(len(rows), np.int64), np.zeros(len(rows))
         for _ in range(TREE_DEPTH):
             feature, value, _ = tree[node].T
             below = 2 * node + 1 + (rows[every, feature.astype(np.int64)] > value)
-            total += value < np.inf
+            splits += value < np.inf
             node = np.where(value < np.inf, below, node)
-        total += tree[node, 2]
-    return 2 ** (-total / len(forest) / _unsplit_path(TREE_ROWS))
+        yield node, splits
 
 
-def _anomalies(forest: np.ndarray, usual: np.ndarray):
+def anomaly(rows: np.ndarray, forest: np.ndarray) -> np.ndarray:
+    """0 to 1 for each row; the shorter its mean path, the higher."""
+    total = sum(splits + tree[node, 2] for tree, (node, splits) in zip(forest, _paths(rows, forest)))
+    return (2 ** (-total / len(forest) / _unsplit_path(TREE_ROWS))).round(DECIMALS)
+
+
+def weigh_forest(forest: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The forest with its rests for n documents that end at each node, as shares of TREE_ROWS."""
+    sizes = np.arange(TREE_ROWS + 1)
+    weighed = forest.copy()
+    weighed[:, :, 2] = np.interp(n * TREE_ROWS / n.sum(axis=1, keepdims=True), sizes, [*map(_unsplit_path, sizes)])
+    return weighed
+
+
+def _counts_of(batch: pa.RecordBatch) -> np.ndarray:
+    return np.stack([batch.column(name).to_numpy() for name in COUNTS])
+
+
+def _with_anomaly(counts: DataFrame, forest: np.ndarray, usual: np.ndarray) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = np.stack([batch.column(name).to_numpy() for name in COUNTS])
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(anomaly(excess(features(counts), usual), forest))], [*batch.schema.names, "anomaly"])
+            scores = anomaly(excess(features(_counts_of(batch)), usual), forest)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, "anomaly"])
 
-    return run
+    return counts.mapInArrow(run, T.StructType([*counts.schema.fields, T.StructField("anomaly", T.DoubleType())]))
 
 
-def _sample(counts: DataFrame) -> np.ndarray:
-    """The features of at most SAMPLE_ROWS rows, chosen by the hash of their ids."""
-    return features(counts.orderBy(F.xxhash64("doc_id"), *COUNTS).limit(SAMPLE_ROWS).select(*COUNTS).toPandas().to_numpy().T)
+def _usual_ranges(counts: DataFrame) -> np.ndarray | None:
+    """The usual range of each feature over all rows, None without any."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for feature, own in enumerate(features(_counts_of(batch)).T):
+                values, n = np.unique(own, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), feature)), pa.array(values), pa.array(n)], ["feature", "value", "n"])
+
+    found = counts.mapInArrow(run, "feature long, value double, n long").groupBy("feature", "value").agg(F.sum("n").alias("n"))
+    table = found.toPandas().sort_values("value")
+    ranges = [usual_range(own["value"].to_numpy(), own["n"].to_numpy()) for _, own in table.groupby("feature")]
+    return np.stack(ranges, axis=1) if ranges else None
+
+
+def _ends(counts: DataFrame, forest: np.ndarray, usual: np.ndarray) -> np.ndarray:
+    """How many of all rows end at each node of each tree."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(forest.shape[:2], np.int64)
+        for batch in batches:
+            for own, (node, _) in zip(n, _paths(excess(features(_counts_of(batch)), usual), forest)):
+                own += np.bincount(node, minlength=len(own))
+        place = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(n.ravel()[place])], ["place", "n"])
+
+    found = counts.mapInArrow(run, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    n = np.zeros(forest.shape[0] * forest.shape[1])
+    n[found["place"]] = found["n"]
+    return n.reshape(forest.shape[:2])
+
+
+def _rows_for_trees(counts: DataFrame) -> np.ndarray:
+    """The features of as many rows as all trees split, drawn from all rows by the hash of their ids."""
+    drawn = counts.orderBy(F.xxhash64("doc_id"), *COUNTS).limit(TREES * TREE_ROWS)
+    return features(drawn.select(*COUNTS).toPandas().to_numpy().T)
 
 
 def quality_rules(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -195,9 +253,9 @@ def quality_rules(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     docs: doc_id, the columns in COUNTS, base_failed (fewer than MIN_WORDS
     words, or over MAX_REPEAT_PERCENT % of them in repeated runs of eight),
     anomaly (0 to 1) and kept. Null or empty texts have no words and fail.
-    The forest grows from at most SAMPLE_ROWS documents that pass the base
-    rules, and its limit is read off as many of each label; without labelled
-    sound documents it rejects none.
+    The forest is weighed by all documents that pass the base rules, and its
+    limit is read off all of them that have a label; without labelled sound
+    documents it rejects none.
     """
     scratch = Scratch(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
@@ -206,18 +264,20 @@ def quality_rules(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     counts = scratch.keep(counts.withColumn("base_failed", failed))
 
     passed = counts.where("NOT base_failed")
-    sample = _sample(passed)
-    if not len(sample):
+    rows = _rows_for_trees(passed)
+    if not len(rows):
         return counts.select("*", F.lit(0.0).alias("anomaly"), F.lit(False).alias("kept"))
     marked = labels.where("quality IN (0, 1)").select(F.col("doc_id").cast("long"), "quality").distinct()
     labelled = scratch.keep(passed.join(marked, "doc_id"))
-    unsound, sound = (_sample(labelled.where(F.col("quality") == k)) for k in (0, 1))
-    usual = usual_range(sound if len(sound) else sample)
-    forest = grow_forest(excess(sample, usual))
-    limit = anomaly_limit(*(anomaly(excess(rows, usual), forest) for rows in (sound, unsound)))
-
-    scored = counts.mapInArrow(_anomalies(forest, usual), f"{COUNTS_SCHEMA}, base_failed boolean, anomaly double")
-    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") <= limit))
+    usual = _usual_ranges(labelled.where("quality = 1"))
+    usual = _usual_ranges(passed) if usual is None else usual
+    forest = grow_forest(excess(rows, usual))
+    forest = weigh_forest(forest, _ends(passed, forest, usual))
+
+    sums = [F.count(F.when(F.col("quality") == k, True)).alias(name) for k, name in enumerate(("unsound", "sound"))]
+    known = _with_anomaly(labelled, forest, usual).groupBy("anomaly").agg(*sums).toPandas().sort_values("anomaly")
+    limit = anomaly_limit(*(known[name].to_numpy() for name in ("anomaly", "sound", "unsound")))
+    return _with_anomaly(counts, forest, usual).withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") <= limit))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

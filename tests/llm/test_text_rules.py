@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from demandscore.llm import contamination, grades, languages, quality_rules, recurrent, toxicity
 
@@ -57,6 +58,18 @@ def test_symbols_are_rejected_and_rare_sound_texts_kept(spark):
     assert not any(kept[i] for i in range(1000, 1100))
 
 
+def test_every_labelled_text_tells_what_is_sound(spark):
+    """One sound text in twenty has symbols, none of them among the 20,000 ids of least hash."""
+    place = F.xxhash64("doc_id") / F.lit(2.0**63)
+    rows = spark.range(40_000).select(F.col("id").alias("doc_id")).withColumn("quality", (place > -0.96).cast("int"))
+    marked = F.when((F.col("quality") == 0) | (place > 0.9), "# ").otherwise("x ")
+    word = lambda k: F.concat(F.substring(F.sha2(F.concat_ws(" ", "doc_id", k), 256), 1, 6), marked)
+    docs = rows.withColumn("text", F.array_join(F.transform(F.sequence(F.lit(1), F.lit(24)), word), ""))
+    found = quality_rules.quality_rules(docs, rows).join(rows.where("quality = 1"), "doc_id")
+    symbols, n, kept = found.where("n_symbols > 0").agg(F.sum("n_symbols"), F.count("*"), F.sum(F.col("kept").cast("int"))).first()
+    assert symbols == 24 * n and n > 1500 and kept > 0.99 * n
+
+
 def test_edited_passages_are_found_and_others_are_not(spark):
     draw = random.Random(3)
     items = [sentence(draw, n) for n in (12, 20, 35, 60, 90)]
