@@ -66,13 +66,15 @@ def _changes(tables: Mapping[str, DataFrame], population: DataFrame, responses:
     parts.append(rows(population, "fetched_at", population=F.col("population")))
     marked = weather.add_marks(weather.classified_responses(responses))
     # The latest usable response is the greatest by time and id; others give NULL.
-    latest = F.struct(packed_order("requested_at", "response_id").alias("at"), (F.col("temp_marks") + F.col("rain_marks")).alias("marks"))
-    parts.append(rows(marked, "received_at", weather=F.when(F.col("reason").isNull(), latest)))
+    at = F.when(F.col("reason").isNull(), packed_order("requested_at", "response_id"))
+    parts.append(rows(marked, "received_at", at=at, marks=F.col("temp_marks") + F.col("rain_marks")))
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    largest = [F.max(c).alias(c) for c in ("known", "tourists", "population", "weather", *signals.SIGNALS)]
+    largest = [F.max(c).alias(c) for c in ("known", "tourists", "population", "at", *signals.SIGNALS)]
     smallest = [F.min(name).alias(f"least_{name}") for name in signals.SIGNALS]
     named = stacked.where("key IS NOT NULL AND key <> '' AND moment IS NOT NULL")
-    return named.groupBy("key", "moment").agg(*largest, *smallest)
+    # Time and marks are aggregated apart, as plain numbers: a struct would have every task sort its rows.
+    found = named.groupBy("key", "moment").agg(*largest, *smallest, F.max_by("marks", "at").alias("marks"))
+    return found.withColumn("weather", F.when(F.col("at").isNotNull(), F.struct("at", "marks"))).drop("at", "marks")
 
 
 def _spread(changes: DataFrame, last: int) -> DataFrame:

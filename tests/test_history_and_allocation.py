@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from demandscore import jobs
 from demandscore.config import DEFAULT_CONFIG
 from demandscore.functions.timefns import timestamp_literal
-from demandscore.plans import allocation, history
+from demandscore.plans import allocation, history, population
 from demandscore.schemas import INPUTS, SIGNAL_TABLES
 from demandscore.sources.tables import read_input
 
@@ -46,6 +46,14 @@ def test_a_time_belongs_to_the_first_noon_that_knows_it(spark):
     assert got == [0, 0, 1, 1, 2, 2, None, None]
 
 
+def test_changes_are_found_without_sorting_every_response(spark):
+    tables = {name: read_input(spark, data_dir("sf0.001"), name) for name in INPUTS}
+    pages = population.dated_population(tables["city_pages"])
+    changes = history._changes(tables, pages, tables["weather_responses"], history.history_moments(tables))
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
 def divide_by_hand(demand, fleet):
     total = sum(demand.values())
     if not total:

@@ -34,6 +34,15 @@ def test_th_cells_are_not_collected():
     assert first_table(html)[1][1] == ["City", "S", "90,196", "7"]
 
 
+def test_tags_mean_the_same_however_they_are_written():
+    plain = f'<table class="wikitable">{HEADER}<tr><td>1</td><td><a>A</a></td></tr><tr><th>2</th><td>B</td></tr></table>'
+    script = "<script>'<tr><td>no</td></tr>'</script>"
+    spaced = plain.replace("<td>", "<td >").replace("</td>", "</td >").replace("<tr>", "<tr id=x>").replace("</tr>", "</tr\n>")
+    for html in (plain, plain.upper().replace("WIKITABLE", "wikitable"), spaced, plain.replace("<table", script + "<table")):
+        assert first_table(html) == (True, [[], ["1", "A"], ["B"]])
+    assert first_table(plain.replace("<a>A</a>", f"A{script}"))[1][1] == ["1", "A'<tr><td>no</td></tr>'"]
+
+
 def test_first_matching_table_only():
     html = (
         '<table class="infobox"><tr><td>Region</td><td>X</td></tr></table>'
